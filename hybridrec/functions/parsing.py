@@ -110,3 +110,10 @@ def unpack_key(key: str) -> Column:
 def text_id(novel_id: Column | str, kind: str = "v") -> Column:
     """Text id of a plain number, e.g. ``v17`` for novel 17."""
     return F.concat(F.lit(kind), _as_column(novel_id).cast("string"))
+
+
+def java_int_sql(expr: str) -> str:
+    """SQL (DuckDB dialect) for :func:`java_int` of a text expression; used by reference queries."""
+    src, dst = _decimal_digit_map()
+    t = f"translate({expr}, '{src}', '{dst}')"
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN try_cast({t} AS INTEGER) END)"

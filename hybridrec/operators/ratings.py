@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hybridrec.functions.parsing import java_int
+from hybridrec.functions.parsing import java_int, java_int_sql
 
 LIST_COLUMNS = (
     "member_id",
@@ -100,3 +100,34 @@ def split_bad_votes(list_entries: DataFrame, clean_path: str, quarantine_path: s
         quarantine_path
     )
     return spark.read.parquet(quarantine_path)
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names,
+# stating what the jobs above return.
+
+VALID_RATINGS_SQL = f"""
+SELECT member_id, novel_id, {java_int_sql('vote')} AS vote
+FROM list_entries WHERE {java_int_sql('vote')} IS NOT NULL
+"""
+
+LATEST_LIST_ENTRIES_SQL = """
+SELECT member_id, novel_id, added, lastmod, vote_date, started, finished, vote, notes
+FROM list_entries
+QUALIFY row_number() OVER (
+  PARTITION BY member_id, novel_id
+  ORDER BY lastmod DESC NULLS LAST, added DESC NULLS LAST, vote_date DESC NULLS LAST,
+           vote DESC NULLS LAST, notes DESC NULLS LAST, started DESC NULLS LAST, finished DESC NULLS LAST) = 1
+"""
+
+DUPLICATE_LIST_ENTRIES_SQL = """
+SELECT member_id, novel_id, count(*) AS row_count,
+       count(DISTINCT {'a': added, 'l': lastmod, 'd': vote_date, 's': started, 'f': finished,
+                       'v': vote, 'n': notes}) AS distinct_rows,
+       count(DISTINCT {'v': vote}) AS distinct_votes
+FROM list_entries GROUP BY member_id, novel_id HAVING count(*) > 1
+"""
+
+BAD_VOTES_SQL = f"""
+SELECT member_id, novel_id, lastmod, vote FROM list_entries
+WHERE vote IS NULL OR (vote <> '\\N' AND {java_int_sql('vote')} IS NULL)
+"""

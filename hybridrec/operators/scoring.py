@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hybridrec.functions.ordering import rank_key
+from hybridrec.functions.parsing import java_int_sql
 from hybridrec.operators.pairs import salted_join
 
 VOTE_WEIGHT = 0.3
@@ -257,3 +258,69 @@ def single_kind_top(scores: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """Top n of one kind of score, normalized by the seed's signed maximum."""
     norm = normalize_scores(scores)
     return top_n(norm.withColumnRenamed("normalized", "strength"), n).select("seed_id", "rank", "novel_id", "strength")
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names,
+# stating what the functions above return. ``{seeds}`` is a comma-separated
+# list of seed ids; a brute-force self-join of the raw rows.
+
+_RATINGS_SQL = f"""
+SELECT member_id, novel_id, CAST({java_int_sql('vote')} AS BIGINT) AS vote FROM list_entries
+WHERE {java_int_sql('vote')} IS NOT NULL
+"""
+
+_WEIGHTS_SQL = """
+SELECT tag_id, novel_id, avg(vote) * ln(count(*)) AS weight
+FROM tag_votes GROUP BY tag_id, novel_id HAVING NOT isnan(avg(vote))
+"""
+
+CO_RATINGS_SQL = f"""
+WITH r AS ({_RATINGS_SQL})
+SELECT s.novel_id AS seed_id, s.member_id, c.novel_id, CAST(s.vote AS INTEGER) AS seed_vote,
+       CAST(c.vote AS INTEGER) AS vote
+FROM r s JOIN r c ON s.member_id = c.member_id AND s.novel_id <> c.novel_id
+WHERE s.novel_id IN ({{seeds}})
+"""
+
+SHARED_TAGS_SQL = f"""
+WITH w AS ({_WEIGHTS_SQL})
+SELECT s.novel_id AS seed_id, s.tag_id, c.novel_id, s.weight AS seed_weight, c.weight
+FROM w s JOIN w c ON s.tag_id = c.tag_id AND s.novel_id <> c.novel_id
+WHERE s.novel_id IN ({{seeds}})
+"""
+
+VOTE_SCORES_SQL = f"""
+SELECT seed_id, novel_id,
+       CASE WHEN sum(seed_vote) > 0 THEN CAST(sum(CAST(seed_vote AS HUGEINT) * vote) AS DOUBLE)
+            / (100 * CAST(sum(seed_vote) AS DOUBLE)) * ln(CAST(sum(seed_vote) AS DOUBLE) / 100) END AS score
+FROM ({CO_RATINGS_SQL}) GROUP BY seed_id, novel_id
+"""
+
+TAG_SCORES_SQL = f"""
+SELECT seed_id, novel_id, sum(seed_weight * weight) AS score
+FROM ({SHARED_TAGS_SQL}) GROUP BY seed_id, novel_id
+"""
+
+NORMALIZE_SCORES_SQL = f"""
+WITH s AS (
+  SELECT seed_id, novel_id, 'vote' AS source, score FROM ({VOTE_SCORES_SQL})
+  UNION ALL SELECT seed_id, novel_id, 'tag', score FROM ({TAG_SCORES_SQL}))
+SELECT seed_id, novel_id, source, score,
+       score / nullif(max(score) OVER (PARTITION BY seed_id, source), 0) AS normalized
+FROM s
+"""
+
+HYBRID_SCORES_SQL = f"""
+WITH n AS ({NORMALIZE_SCORES_SQL})
+SELECT v.seed_id, v.novel_id, 0.3 * v.normalized + 0.7 * t.normalized AS strength
+FROM n v JOIN n t ON v.seed_id = t.seed_id AND v.novel_id = t.novel_id
+WHERE v.source = 'vote' AND t.source = 'tag'
+"""
+
+TOP_RECOMMENDATIONS_SQL = f"""
+SELECT seed_id, CAST(rank AS INTEGER) AS rank, novel_id, strength FROM (
+  SELECT *, row_number() OVER (PARTITION BY seed_id
+                               ORDER BY round(strength, 9) DESC NULLS LAST, novel_id) AS rank
+  FROM ({HYBRID_SCORES_SQL}))
+WHERE rank <= 10
+"""

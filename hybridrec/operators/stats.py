@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hybridrec.functions.parsing import java_int_sql
 from hybridrec.operators.pairs import salted_join
-from hybridrec.operators.ratings import current_votes
-from hybridrec.operators.tags import ADULT_CATEGORY, SPOILER_THRESHOLD, tag_profile
+from hybridrec.operators.ratings import LATEST_LIST_ENTRIES_SQL, current_votes
+from hybridrec.operators.tags import ADULT_CATEGORY, SPOILER_THRESHOLD, TAG_WEIGHTS_SQL, tag_profile
 
 
 def novel_vote_stats(list_entries: DataFrame) -> DataFrame:
@@ -143,3 +144,81 @@ def dangling_references(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names,
+# stating what the functions above return.
+
+_CURRENT_SQL = f"""
+SELECT *, {java_int_sql('vote')} AS vote_int FROM ({LATEST_LIST_ENTRIES_SQL})
+"""
+
+NOVEL_VOTE_STATS_SQL = f"""
+SELECT novel_id, count(*) AS listed, count(vote_int) AS voted, avg(vote_int) AS mean_vote,
+       min(vote_int) AS min_vote, max(vote_int) AS max_vote,
+       max(vote_date) FILTER (WHERE vote_int IS NOT NULL) AS last_vote_at
+FROM ({_CURRENT_SQL}) GROUP BY novel_id
+"""
+
+VOTE_HISTOGRAM_SQL = f"""
+SELECT vote_int AS vote, count(*) AS entries, count(*) / sum(count(*)) OVER () AS share
+FROM ({_CURRENT_SQL}) WHERE vote_int IS NOT NULL GROUP BY vote_int
+"""
+
+MEMBER_ACTIVITY_SQL = f"""
+WITH l AS (
+  SELECT member_id, count(*) AS listed, count(vote_int) AS voted, avg(vote_int) AS mean_vote,
+         min(added) AS first_added, max(lastmod) AS last_modified
+  FROM ({_CURRENT_SQL}) GROUP BY member_id),
+t AS (SELECT voter_id AS member_id, count(*) AS tag_votes FROM tag_votes GROUP BY voter_id)
+SELECT coalesce(l.member_id, t.member_id) AS member_id, coalesce(listed, 0) AS listed,
+       coalesce(voted, 0) AS voted, mean_vote, first_added, last_modified,
+       coalesce(tag_votes, 0) AS tag_votes
+FROM l FULL JOIN t ON l.member_id = t.member_id
+"""
+
+TAG_USAGE_STATS_SQL = """
+SELECT v.tag_id, d.name, d.category, count(DISTINCT v.novel_id) AS novels, count(*) AS votes,
+       count(DISTINCT v.voter_id) AS voters, avg(v.vote) FILTER (WHERE NOT isnan(v.vote)) AS mean_vote,
+       avg(CASE WHEN v.spoiler IN (1, 2) THEN 1.0 ELSE 0.0 END) AS spoiler_share
+FROM tag_votes v LEFT JOIN tag_defs d USING (tag_id)
+GROUP BY v.tag_id, d.name, d.category
+"""
+
+TAG_COOCCURRENCE_SQL = f"""
+WITH w AS ({TAG_WEIGHTS_SQL})
+SELECT a.tag_id AS tag_a, b.tag_id AS tag_b, count(*) AS novels, sum(a.weight * b.weight) AS weight_dot
+FROM w a JOIN w b ON a.novel_id = b.novel_id AND a.tag_id < b.tag_id
+GROUP BY a.tag_id, b.tag_id
+"""
+
+HIDDEN_ITEMS_REPORT_SQL = """
+WITH p AS (
+  SELECT tag_id, novel_id,
+         avg(CASE WHEN spoiler = 2 THEN 3.0 WHEN spoiler = 1 THEN 2.0 ELSE 1.0 END) AS sr
+  FROM tag_votes GROUP BY tag_id, novel_id HAVING NOT isnan(avg(vote))),
+f AS (
+  SELECT p.novel_id, d.tag_id IS NOT NULL AS known,
+         d.tag_id IS NOT NULL AND d.category <> 'ero' AS safe, p.sr < 1.2 AS low
+  FROM p LEFT JOIN tag_defs d USING (tag_id)),
+g AS (
+  SELECT novel_id, NOT bool_or(known) AS no_tag_unfiltered, NOT bool_or(safe) AS hidden_safe,
+         NOT bool_or(known AND low) AS hidden_no_spoilers, NOT bool_or(safe AND low) AS hidden_both
+  FROM f GROUP BY novel_id)
+SELECT * FROM g WHERE no_tag_unfiltered OR hidden_safe OR hidden_no_spoilers OR hidden_both
+"""
+
+DANGLING_REFERENCES_SQL = """
+SELECT 'novel_titles.novel_id' AS ref, novel_id AS missing_id, count(*) AS rows FROM novel_titles
+  WHERE novel_id NOT IN (SELECT novel_id FROM novels) GROUP BY novel_id
+UNION ALL SELECT 'list_entries.novel_id', novel_id, count(*) FROM list_entries
+  WHERE novel_id NOT IN (SELECT novel_id FROM novels) GROUP BY novel_id
+UNION ALL SELECT 'tag_votes.novel_id', novel_id, count(*) FROM tag_votes
+  WHERE novel_id NOT IN (SELECT novel_id FROM novels) GROUP BY novel_id
+UNION ALL SELECT 'list_entries.member_id', member_id, count(*) FROM list_entries
+  WHERE member_id NOT IN (SELECT member_id FROM members) GROUP BY member_id
+UNION ALL SELECT 'tag_votes.voter_id', voter_id, count(*) FROM tag_votes
+  WHERE voter_id NOT IN (SELECT member_id FROM members) GROUP BY voter_id
+UNION ALL SELECT 'tag_votes.tag_id', tag_id, count(*) FROM tag_votes
+  WHERE tag_id NOT IN (SELECT tag_id FROM tag_defs) GROUP BY tag_id
+"""

@@ -175,3 +175,31 @@ def heaviest_ascending(tags: Column, k: int = 3) -> Column:
 def top_tags(visible: DataFrame, k: int = 3) -> DataFrame:
     """(novel_id, tags): the k heaviest visible tags, heaviest last."""
     return tag_lists(visible).select("novel_id", heaviest_ascending(F.col("tags"), k).alias("tags"))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names,
+# stating what the functions above return.
+
+TAG_WEIGHTS_SQL = """
+SELECT tag_id, novel_id, avg(vote) * ln(count(*)) AS weight
+FROM tag_votes GROUP BY tag_id, novel_id HAVING NOT isnan(avg(vote))
+"""
+
+SPOILER_RATINGS_SQL = """
+SELECT tag_id, novel_id,
+       avg(CASE WHEN spoiler = 2 THEN 3.0 WHEN spoiler = 1 THEN 2.0 ELSE 1.0 END) AS spoiler_rating
+FROM tag_votes GROUP BY tag_id, novel_id
+"""
+
+SAFE_TAGS_SQL = "SELECT tag_id, name, category FROM tag_defs WHERE category <> 'ero'"
+
+VISIBLE_TAGS_SQL = """
+WITH p AS (
+  SELECT tag_id, novel_id, avg(vote) * ln(count(*)) AS weight,
+         avg(CASE WHEN spoiler = 2 THEN 3.0 WHEN spoiler = 1 THEN 2.0 ELSE 1.0 END) AS sr
+  FROM tag_votes GROUP BY tag_id, novel_id HAVING NOT isnan(avg(vote))),
+combos(safe, no_spoilers) AS (VALUES (false, false), (false, true), (true, false), (true, true))
+SELECT c.safe, c.no_spoilers, p.novel_id, p.tag_id, d.name, p.weight
+FROM p JOIN tag_defs d USING (tag_id) CROSS JOIN combos c
+WHERE (NOT c.safe OR d.category <> 'ero') AND (NOT c.no_spoilers OR p.sr < 1.2)
+"""

@@ -151,3 +151,36 @@ def title_language_coverage(titles: DataFrame) -> DataFrame:
         F.sum("_lat").cast("bigint").alias("latin_novels"),
         F.sum("_rows").cast("bigint").alias("rows"),
     )
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names,
+# stating what the functions above return.
+
+RANK_TITLES_SQL = """
+SELECT novel_id, lang, title, latin, official,
+  CASE WHEN NOT official THEN -5 WHEN lang = 'en' THEN 0
+       WHEN lang = 'jp' THEN (CASE WHEN latin IS NOT NULL THEN -1 ELSE -2 END)
+       ELSE (CASE WHEN latin IS NOT NULL THEN -3 ELSE -4 END) END AS priority,
+  CASE WHEN NOT official OR lang = 'en' THEN title ELSE coalesce(latin, title) END AS display_title
+FROM novel_titles
+"""
+
+BEST_TITLES_SQL = f"""
+SELECT novel_id, display_title AS title FROM ({RANK_TITLES_SQL})
+QUALIFY row_number() OVER (PARTITION BY novel_id ORDER BY priority DESC, display_title) = 1
+"""
+
+TITLE_LANGUAGE_COVERAGE_SQL = """
+SELECT lang, count(DISTINCT novel_id) AS novels,
+       count(DISTINCT novel_id) FILTER (WHERE official) AS official_novels,
+       count(DISTINCT novel_id) FILTER (WHERE latin IS NOT NULL) AS latin_novels,
+       count(*) AS rows
+FROM novel_titles GROUP BY lang
+"""
+
+# Matches of a table ``patterns(pattern)`` against the titles.
+SEARCH_MATCHES_SQL = """
+SELECT DISTINCT p.pattern, t.novel_id
+FROM patterns p JOIN novel_titles t
+  ON contains(lower(t.title), lower(p.pattern)) OR coalesce(contains(lower(t.latin), lower(p.pattern)), false)
+"""
