@@ -86,14 +86,15 @@ def vote_pairs(ratings: DataFrame, seeds: DataFrame | None, totals: DataFrame |
     )
 
 
-def _vote_score(sxy: Column, sx: Column) -> Column:
+def vote_score_expr(sxy: Column, sx: Column) -> Column:
+    """sum(x*y) / (100 * sum(x)) * ln(sum(x) / 100); NULL unless sum(x) > 0."""
     return F.when(sx > 0, sxy / (F.lit(100.0) * sx) * F.log(sx / F.lit(100.0)))
 
 
 def vote_scores(ratings: DataFrame, seeds: DataFrame | None) -> DataFrame:
     """(seed_id, novel_id, score); NULL when the seed votes sum to zero or less."""
     g = vote_pairs(ratings, seeds).groupBy("seed_id", "novel_id").agg(F.sum("xy").alias("sxy"), F.sum("x").alias("sx"))
-    return g.select("seed_id", "novel_id", _vote_score(F.col("sxy"), F.col("sx")).alias("score"))
+    return g.select("seed_id", "novel_id", vote_score_expr(F.col("sxy"), F.col("sx")).alias("score"))
 
 
 # ----------------------------------------------------------------- tag side
@@ -164,7 +165,7 @@ def candidate_scores(ratings: DataFrame, weights: DataFrame, seeds: DataFrame |
     return g.select(
         "seed_id",
         "novel_id",
-        _vote_score(F.col("sxy"), F.col("sx")).alias("vote_score"),
+        vote_score_expr(F.col("sxy"), F.col("sx")).alias("vote_score"),
         "tag_score",
         (F.col("co_raters") > 0).alias("has_vote"),
         (F.col("shared_tags") > 0).alias("has_tag"),
