@@ -5,8 +5,9 @@ novel's display title is the text of its best-priority row. Search matches a
 pattern literally and case-insensitively against titles and romanisations.
 
 Searching a batch of patterns is an equi-join on short substrings ("grams"):
-a pattern of length L >= 1 is joined on its first min(L, 3) characters
-against the grams of the same length of every title, and the literal
+a pattern of length L is joined on its first min(L, 3) characters against
+the grams of the same length of every title (the empty pattern on the empty
+gram that every title row has), and the literal
 containment test runs only on those candidate pairs. No pattern is ever
 compared with every title, and no pattern table needs to be broadcast.
 """
@@ -60,26 +61,27 @@ def _grams(text: Column, size: int) -> Column:
 
 
 def title_grams(titles: DataFrame) -> DataFrame:
-    """(novel_id, size, gram, title_lc, latin_lc) for gram sizes 1..GRAM.
+    """(novel_id, size, gram, title_lc, latin_lc) for gram sizes 0..GRAM.
 
     Grams come from the lower-cased title and the lower-cased non-null latin.
+    Size 0 is the empty gram, one per title row, which the empty pattern joins.
     """
     t = titles.select(
         "novel_id",
         F.lower("title").alias("title_lc"),
         F.lower("latin").alias("latin_lc"),
     )
-    parts = []
+    out = t.select("novel_id", F.lit(0).alias("size"), F.lit("").alias("gram"), "title_lc", "latin_lc")
     for size in range(1, GRAM + 1):
         grams = F.array_distinct(
-            F.concat(_grams(F.col("title_lc"), size), F.coalesce(_grams(F.col("latin_lc"), size), F.array().cast("array<string>")))
+            F.concat(
+                _grams(F.col("title_lc"), size),
+                F.coalesce(_grams(F.col("latin_lc"), size), F.array().cast("array<string>")),
+            )
         )
-        parts.append(
+        out = out.unionByName(
             t.select("novel_id", F.lit(size).alias("size"), F.explode(grams).alias("gram"), "title_lc", "latin_lc")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out
 
 
@@ -95,28 +97,16 @@ def search_titles(titles: DataFrame, patterns: DataFrame) -> DataFrame:
     latin never matches. ``patterns`` has a ``pattern`` column.
     """
     p = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
-    p = p.withColumn("_lc", F.lower("pattern"))
-    # The empty pattern matches every titled novel; an equi semi-join on the
-    # pattern text keeps this side only when that pattern was asked for.
-    empty = (
-        titles.select("novel_id")
-        .distinct()
-        .withColumn("pattern", F.lit(""))
-        .join(p.where(F.length("_lc") == 0).select("pattern"), "pattern", "left_semi")
-    )
-    probe = p.where(F.length("_lc") > 0).select(
+    probe = p.select(
         "pattern",
-        "_lc",
-        F.least(F.length("_lc"), F.lit(GRAM)).alias("size"),
-        F.substring(F.col("_lc"), 1, GRAM).alias("_g"),
+        F.lower("pattern").alias("_lc"),
+        F.least(F.length(F.lower("pattern")), F.lit(GRAM)).alias("size"),
     )
-    probe = probe.withColumn("gram", F.substring(F.col("_g"), 1, F.col("size")))
-    hits = (
-        probe.join(title_grams(titles), ["size", "gram"])
-        .where(_contains(F.col("title_lc"), F.col("_lc")) | _contains(F.col("latin_lc"), F.col("_lc")))
-        .select("pattern", "novel_id")
+    probe = probe.withColumn("gram", F.substring(F.col("_lc"), F.lit(1), F.col("size")))
+    hits = probe.join(title_grams(titles), ["size", "gram"]).where(
+        _contains(F.col("title_lc"), F.col("_lc")) | _contains(F.col("latin_lc"), F.col("_lc"))
     )
-    return hits.unionByName(empty).distinct()
+    return hits.select("pattern", "novel_id").distinct()
 
 
 def search_top(titles: DataFrame, patterns: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
