@@ -202,8 +202,14 @@ def blended_scores(
     with only one kind are dropped.
     """
     c = candidate_scores(ratings, weights, seeds)
-    m = c.groupBy("seed_id").agg(F.max("vote_score").alias("_mv"), F.max("tag_score").alias("_mt"))
-    both = c.where(F.col("has_vote") & F.col("has_tag")).join(m, "seed_id")
+    # Maxima over each seed's whole candidate set, as a window on the seed:
+    # one shuffle by seed, and the pair aggregation is computed once.
+    by_seed = Window.partitionBy("seed_id")
+    both = (
+        c.withColumn("_mv", F.max("vote_score").over(by_seed))
+        .withColumn("_mt", F.max("tag_score").over(by_seed))
+        .where(F.col("has_vote") & F.col("has_tag"))
+    )
     nv = _normalized(F.col("vote_score"), F.col("_mv"))
     nt = _normalized(F.col("tag_score"), F.col("_mt"))
     return both.select(
