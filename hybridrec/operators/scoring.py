@@ -38,7 +38,8 @@ def seed_frame(spark: SparkSession, ids: Iterable[int]) -> DataFrame:
     return spark.createDataFrame([(int(i),) for i in ids], "seed_id bigint")
 
 
-def _restrict(df: DataFrame, col: str, seeds: DataFrame | None) -> DataFrame:
+def restrict_to_seeds(df: DataFrame, col: str, seeds: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is a seed; all rows when ``seeds`` is None."""
     if seeds is None:
         return df
     s = seeds.select(F.col("seed_id").cast("bigint").alias(col)).distinct()
@@ -51,7 +52,7 @@ def _restrict(df: DataFrame, col: str, seeds: DataFrame | None) -> DataFrame:
 def co_ratings(ratings: DataFrame, seeds: DataFrame | None) -> DataFrame:
     """(seed_id, member_id, novel_id, seed_vote, vote): each seed rating paired
     with the same member's ratings of other novels. Repeats multiply."""
-    left = _restrict(
+    left = restrict_to_seeds(
         ratings.select("member_id", F.col("novel_id").alias("seed_id"), F.col("vote").alias("seed_vote")),
         "seed_id",
         seeds,
@@ -72,7 +73,7 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
 def vote_pairs(ratings: DataFrame, seeds: DataFrame | None, totals: DataFrame | None = None) -> DataFrame:
     """(seed_id, novel_id, xy, x): per co-rater, the summands of sum(x*y) and sum(x)."""
     t = totals if totals is not None else rating_totals(ratings)
-    left = _restrict(
+    left = restrict_to_seeds(
         t.select("member_id", F.col("novel_id").alias("seed_id"), F.col("total").alias("seed_total")),
         "seed_id",
         seeds,
@@ -103,7 +104,7 @@ def vote_scores(ratings: DataFrame, seeds: DataFrame | None) -> DataFrame:
 def shared_tags(weights: DataFrame, seeds: DataFrame | None) -> DataFrame:
     """(seed_id, tag_id, novel_id, seed_weight, weight) for every tag the seed
     and another novel both carry; zero and negative weights included."""
-    left = _restrict(
+    left = restrict_to_seeds(
         weights.select("tag_id", F.col("novel_id").alias("seed_id"), F.col("weight").alias("seed_weight")),
         "seed_id",
         seeds,

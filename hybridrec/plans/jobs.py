@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrec.operators import approx, graph, ids, ratings, stats, tags, titles
+from hybridrec.operators import approx, graph, ids, ratings, similarity, stats, tags, titles
 from hybridrec.operators import factors as fm
 from hybridrec.plans import batch, reports, requests
 from hybridrec.session import scratch_path
@@ -311,3 +311,8 @@ def predicted_votes(spark: SparkSession, path: str) -> DataFrame:
     return fm.predict_votes(model, test).select(
         "member_id", "novel_id", F.col("vote").alias("actual"), "predicted"
     )
+
+
+def minhash_tag_neighbors(spark: SparkSession, path: str) -> DataFrame:
+    """Ten most similar novels per novel by MinHash-estimated Jaccard similarity of tag sets."""
+    return similarity.minhash_neighbours(tags.tag_weights(read_table(spark, path, "tag_votes")))
