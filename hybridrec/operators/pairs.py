@@ -32,7 +32,8 @@ def salted_join(
     planner decides at run time whether it is small enough to broadcast.
     """
     hot = (
-        left.groupBy(key)
+        left.where(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > bucket_rows)
         .select(key, F.ceil(F.col("_rows") / F.lit(bucket_rows)).cast("int").alias("_k"))
