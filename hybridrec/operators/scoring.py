@@ -65,7 +65,8 @@ def co_ratings(ratings: DataFrame, seeds: DataFrame | None) -> DataFrame:
 
 def rating_totals(ratings: DataFrame) -> DataFrame:
     """(member_id, novel_id, total, rows): repeated ratings folded per key."""
-    return ratings.groupBy("member_id", "novel_id").agg(
+    keyed = ratings.where(F.col("member_id").isNotNull() & F.col("novel_id").isNotNull())
+    return keyed.groupBy("member_id", "novel_id").agg(
         F.sum("vote").cast("double").alias("total"), F.count(F.lit(1)).cast("double").alias("rows")
     )
 
