@@ -25,14 +25,19 @@ def salted_join(
     key: str,
     left_item: str,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, key)``, with hot keys split into buckets.
 
-    The hot-key table has at most ``rows(left) / bucket_rows`` rows; the
-    planner decides at run time whether it is small enough to broadcast.
+    Key sizes are counted on ``left``, or on ``sizes`` when given: any table
+    with at least as many rows per key as ``left`` (such as the raw rows
+    ``left`` was folded from) that is cheaper to count. The hot-key table has
+    at most ``rows / bucket_rows`` rows; the planner decides at run time
+    whether it is small enough to broadcast.
     """
+    counted = sizes if sizes is not None else left
     hot = (
-        left.where(F.col(key).isNotNull())
+        counted.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > bucket_rows)

@@ -79,7 +79,10 @@ def vote_pairs(ratings: DataFrame, seeds: DataFrame | None, totals: DataFrame |
         "seed_id",
         seeds,
     )
-    pairs = salted_join(left, t, "member_id", "seed_id").where(F.col("novel_id") != F.col("seed_id"))
+    # For the whole catalogue, count key sizes on the raw ratings (one partial
+    # aggregation) rather than on the folded totals.
+    sizes = ratings.select("member_id") if seeds is None and ratings is not None else None
+    pairs = salted_join(left, t, "member_id", "seed_id", sizes=sizes).where(F.col("novel_id") != F.col("seed_id"))
     return pairs.select(
         "seed_id",
         "novel_id",
