@@ -19,10 +19,25 @@ QUANTILE_ACCURACY = 10000
 HEAVY_SHARE = 0.001
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """(novel_id, raters_estimate): estimated distinct members with a valid vote."""
-    return ratings.groupBy("novel_id").agg(
-        F.approx_count_distinct("member_id", rsd).cast("double").alias("raters_estimate")
+def approx_distinct_raters(ratings: DataFrame, exact_below: int = 100_000, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """(novel_id, raters_estimate): distinct members with a valid vote per novel.
+
+    A sketch's relative error is largest for small counts, so novels whose
+    sketch estimate is below ``exact_below`` get an exact count from the
+    distinct (novel, member) pairs; the others keep the HyperLogLog++ estimate.
+    Both are partial aggregations; no group is collected.
+    """
+    pairs = ratings.select("novel_id", "member_id")
+    sketch = pairs.groupBy("novel_id").agg(F.approx_count_distinct("member_id", rsd).alias("_approx"))
+    small = sketch.where(F.col("_approx") < exact_below).select("novel_id")
+    exact = (
+        pairs.join(small, "novel_id", "left_semi")
+        .distinct()
+        .groupBy("novel_id")
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return sketch.join(exact, "novel_id", "left").select(
+        "novel_id", F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("raters_estimate")
     )
 
 
