@@ -16,7 +16,6 @@ ADULT_CATEGORY = "ero"
 # Tags whose spoiler rating is at or above this are hidden by ``no_spoilers``.
 SPOILER_THRESHOLD = 1.2
 
-TAG_STRUCT = "array<struct<name:string,weight:double>>"
 
 
 def _spoiler_level() -> Column:

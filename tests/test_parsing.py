@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from hybridrec.functions.ordering import round_half_up
 from hybridrec.functions.parsing import MAX_ID_NUMBER, java_int, parse_text_id

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from hybridrec.operators import ratings as R
 from hybridrec.operators import scoring as S
