@@ -17,7 +17,6 @@ ADULT_CATEGORY = "ero"
 SPOILER_THRESHOLD = 1.2
 
 
-
 def _spoiler_level() -> Column:
     # 2 major, 1 minor, anything else (null included) none; plus one.
     s = F.col("spoiler")
