@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hybridrec.functions.ordering import rank_key
+
 # Category code of adult tags, hidden by the ``safe`` filter.
 ADULT_CATEGORY = "ero"
 # Tags whose spoiler rating is at or above this are hidden by ``no_spoilers``.
@@ -135,12 +137,17 @@ def spoiler_free_tags(
     if novel_ids is not None:
         tv = tv.join(novel_ids.select("novel_id").distinct(), "novel_id", "left_semi")
     shown = visible_tags(tv, tag_defs, safe=False, no_spoilers=True, threshold=threshold)
-    return shown.orderBy("novel_id", F.col("weight").desc(), "name")
+    return shown.orderBy("novel_id", rank_key("weight").desc(), "name")
 
 
 def _sorted_tags() -> Column:
-    """Tag list of a novel, heaviest first, ties by lower name."""
-    collected = F.collect_list(F.struct((-F.col("weight")).alias("k"), F.col("name"), F.col("weight")))
+    """Tag list of a novel, heaviest first, ties by lower name.
+
+    Weights are compared at nine decimals, so two weights that are equal in
+    exact arithmetic but differ in the last bit of a double still tie.
+    """
+    key = (-rank_key("weight")).alias("k")
+    collected = F.collect_list(F.struct(key, F.col("name"), F.col("weight")))
     return F.transform(
         F.sort_array(collected),
         lambda t: F.struct(t["name"].alias("name"), t["weight"].alias("weight")),
