@@ -32,3 +32,28 @@ def test_top_tags_and_profile_tags(spark, data_dir):
     profile = {r.novel_id: [t.name for t in r.tags] for r in jobs.novel_profile(spark, sf).collect()}
     for novel_id, names in profile.items():
         assert names == exp.get(novel_id, ([], []))[1]
+
+
+def test_attached_tags_follow_weight_then_name(spark, data_dir):
+    from hybridrec.operators import ratings as R
+    from hybridrec.operators import scoring as S
+    from hybridrec.operators import tags as T
+
+    sf = f"{data_dir}/sf0.001"
+    con = duckdb.connect()
+    for t in ("tag_votes", "tag_defs"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf}/{t}.parquet'")
+    exp = dict(
+        con.sql(
+            """WITH p AS (SELECT tag_id, novel_id, avg(vote) * ln(count(*)) AS weight FROM tag_votes
+                          GROUP BY 1, 2 HAVING NOT isnan(avg(vote)))
+               SELECT p.novel_id, list(d.name ORDER BY p.weight DESC, d.name)
+               FROM p JOIN tag_defs d USING (tag_id) WHERE d.category <> 'ero' GROUP BY 1"""
+        ).fetchall()
+    )
+    tv, td = spark.read.parquet(f"{sf}/tag_votes.parquet"), spark.read.parquet(f"{sf}/tag_defs.parquet")
+    r = R.valid_ratings(spark.read.parquet(f"{sf}/list_entries.parquet"))
+    top = S.top_recommendations(r, T.tag_weights(tv), S.seed_frame(spark, [1, 2, 17]), 10)
+    got = T.attach_tags(top, T.visible_tags(tv, td, safe=True)).collect()
+    assert got and all([t.name for t in row.tags] == list(exp[row.novel_id]) for row in got)
+    assert {row.novel_id for row in got} == {row.novel_id for row in top.collect()} & set(exp)
