@@ -143,7 +143,7 @@ def plan(totals: list[int], size: int = SEQUENCE, weights: list[float] | None =
     share = np.ones(len(total)) if weights is None else total / np.maximum(np.array(weights, float) * total.sum(), 1e-12)
     out, done, first = [], np.zeros_like(total), 0
     for until in np.unique(share[total > 0]):
-        upto = np.where(share <= until, total, np.floor(total * (until / share)).astype(np.int64))
+        upto = np.where(share <= until, total, np.floor(total * (until / np.maximum(share, until))).astype(np.int64))
         while (upto > done).any():  # 2**31 sequences at most, so that products fit 64 bits
             part = min(1.0, room * 2.0**31 / float((upto - done).sum()))
             take = upto - done if part == 1 else np.floor((upto - done) * part).astype(np.int64)
