@@ -73,6 +73,11 @@ def needed(n: np.ndarray) -> np.ndarray:
     return -(-PERCENT * n // 100)
 
 
+def extra(n: np.ndarray) -> np.ndarray:
+    """By how many shingles the prefix of a set of ``n`` is longer than the shortest one when candidates are sought."""
+    return n // 8
+
+
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, set size ``n_shingles`` and a 128-bit fingerprint ``f1``, ``f2`` of the set, for each row."""
 
@@ -94,7 +99,7 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(doc_id, key): the shingles of each document's shortest prefix."""
+    """(doc_id, key, near): the shingles of each document's prefix; ``near`` marks those of the shortest one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,13 +107,15 @@ def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             for piece in pieces(batch.column("text")):
                 sets = Sets(piece, common)
                 place = np.arange(len(sets.tokens)) - sets.first[sets.row]
-                chosen = place < (sets.size - needed(sets.size) + 1)[sets.row]
+                shortest = sets.size - needed(sets.size) + 1
+                chosen = place < np.minimum(shortest + extra(sets.size), sets.size)[sets.row]
+                near = place[chosen] < shortest[sets.row[chosen]]
                 ids = batch.column("doc_id").take(pa.array(sets.row[chosen] + at))
                 at += len(piece)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sets.tokens[chosen].view(np.int64))], ["doc_id", "key"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(sets.tokens[chosen].view(np.int64)), pa.array(near)], ["doc_id", "key", "near"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, f"doc_id {kind}, key long")
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, f"doc_id {kind}, key long, near boolean")
 
 
 def compare(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -192,14 +199,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     copies = marks.join(same, ["n_shingles", "f1", "f2"]).select(F.col("doc_id").alias("a"), "b")
 
     # At most COMMON shingles; which ones they are changes the work, not the result.
-    often = _prefixes(docs, np.zeros(0, np.uint64)).groupBy("key").count().where(F.col("count") >= COMMON_DOCS)
+    often = _prefixes(docs, np.zeros(0, np.uint64)).where("near").groupBy("key").count().where(F.col("count") >= COMMON_DOCS)
     common = np.array([r["key"] for r in often.orderBy(F.desc("count"), "key").limit(COMMON).collect()], np.int64).view(np.uint64)
     common.sort()
 
     keys = _prefixes(docs, common)
     centre = keys.groupBy("key").agg(F.min("doc_id").alias("group"), F.max("doc_id").alias("last")).where("group < last").select("key", "group")
-    member = keys.join(centre, "key").select("doc_id", "group").distinct()
-    member = save(member.join(copies.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi"), "neighbours")
+    shared = keys.join(centre, "key").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("near"), F.col("group"))).alias("groups"))
+    # A similar set has at least the needed size, and the two share more than that size's extra shingles.
+    least = marks.join(same, ["n_shingles", "f1", "f2"]).where("doc_id = b").groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
+    enough = F.col("n") > F.floor(F.ceil(F.col("size") * PERCENT / 100) / 8)
+    member = save(shared.join(least, "doc_id").where(enough).select("doc_id", F.explode("groups").alias("group")), "neighbours")
     size = member.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
     own = member.join(size, "group").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     own = own.select("doc_id", "group", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
