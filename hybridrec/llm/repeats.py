@@ -64,8 +64,11 @@ def _joined(names: np.ndarray, low: np.ndarray, high: np.ndarray, row: np.ndarra
     return new, lo, hi, row[first]
 
 
-def _smallest(names: np.ndarray, low: np.ndarray, high: np.ndarray, n: int, size: int) -> np.ndarray:
-    """For each of ``n`` window starts, the smallest name among the symbols settled within the window, or NONE."""
+def _smallest(names: np.ndarray, low: np.ndarray, high: np.ndarray, n: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``n`` window starts, the first and last word of the symbol with the smallest name that is settled in the window.
+
+    Windows without such a symbol have a first word of -1.
+    """
     keep = (low >= 0) & (high - low < size)
     names, low, high = names[keep], low[keep], high[keep]
     order = np.lexsort((names, high, low))
@@ -74,27 +77,33 @@ def _smallest(names: np.ndarray, low: np.ndarray, high: np.ndarray, n: int, size
     one[1:] = low[1:] != low[:-1]
     name, end = np.full(n + size, NONE), np.full(n + size, FAR)
     name[low[one]], end[low[one]] = names[one], high[one]
-    best, start = np.full(n, NONE), np.arange(n)
+    best, start, first = np.full(n, NONE), np.arange(n), np.full(n, -1)
     for k in range(size):
-        np.minimum(best, np.where(end[k : n + k] < start + size, name[k : n + k], NONE), out=best)
-    return best
+        less = (end[k : n + k] < start + size) & (name[k : n + k] < best)
+        best[less] = name[k : n + k][less]
+        first[less] = start[less] + k
+    return first, end[first]
 
 
 def symbols(t: w.Texts, hashes: np.ndarray, size: int = WINDOW) -> np.ndarray:
-    """For each window of ``size`` words, by its first word: a symbol that depends on the window's words alone.
+    """For each window of ``size`` words, by its first word: a key that depends on the window's words alone.
 
-    It is the smallest symbol that three rounds settle within the window, or else the
-    window's smallest word, as in long runs of one word.
+    The key names the smallest symbol that the rounds settle within the window, or else the
+    window's smallest word, as in long runs of one word, together with the words
+    that stand next to it in the window, ``size // 2 + 1`` words in all.
     """
-    n = len(hashes)
+    n, around = len(hashes), size // 2 + 1
+    if n < size:
+        return np.zeros(n, np.uint64)
     state = hashes, np.arange(n), np.arange(n), t.row
-    best = _smallest(*state[:3], n, size)
-    if n:
-        for level, runs in ((1, True), (2, False), (3, False)):
-            state = _joined(*state, level, runs)
-        top = _smallest(*state[:3], n, size)
-        best = np.where(top == NONE, best, top)
-    return best
+    first, last = _smallest(*state[:3], n, size)
+    for level, runs in ((1, True), (2, False)):
+        state = _joined(*state, level, runs)
+    top, end = _smallest(*state[:3], n, size)
+    first, last = np.where(top < 0, first, top), np.where(top < 0, last, end)
+    begin = np.where(first - np.arange(n) < around, first, last - around + 1)
+    names = w.window_hashes(hashes, around)
+    return names[np.minimum(begin, len(names) - 1)]
 
 
 def suffixes(t: w.Texts, hashes: np.ndarray, size: int = PASSAGE) -> np.ndarray:

@@ -15,9 +15,9 @@ def shared_keys(keys: DataFrame, earlier: bool = False) -> DataFrame:
     combined before the shuffle, and the join back may split a key, so a key that a
     third of all documents share is no single task's work. Null ids are left out.
     """
-    ends = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    found = keys.join(ends.select("key", "first"), "key")
     if not earlier:
-        return found.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+        ends = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+        return keys.join(ends.select("key"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("first"))
     lists = F.collect_list("key").alias("keys"), F.array_sort(F.collect_set("first")).alias("sources")
-    return found.where("first < doc_id").groupBy("doc_id").agg(*lists)
+    return keys.join(first, "key").where("first < doc_id").groupBy("doc_id").agg(*lists)
