@@ -30,8 +30,10 @@ from .tables import free_name, pieces, save
 
 SHINGLE = 5
 PERCENT = 80
-# Shingles that are moved to the end of the order, and in how many documents one must be found for that.
-COMMON, COMMON_DOCS = 50_000, 200
+# How many shingles are moved to the end of the order at most, and in how many documents of a slice one must be found for that.
+COMMON, COMMON_DOCS = 50_000, 4
+# Bytes of a shingle's hash that are compared within a block.
+HASH_BYTES = 5
 # Documents of a group that are compared at a time.
 BLOCK = 256
 LOWER = np.arange(256, dtype=np.uint8)
@@ -75,7 +77,7 @@ def needed(n: np.ndarray) -> np.ndarray:
 
 def extra(n: np.ndarray) -> np.ndarray:
     """By how many shingles the prefix of a set of ``n`` is longer than the shortest one when candidates are sought."""
-    return n // 8
+    return n // 10
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
@@ -98,6 +100,24 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, f1 long, f2 long")
 
 
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the shingles that most often occur in several documents of a slice, ``COMMON`` at most.
+
+    Which ones they are changes how much work there is, never the result.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch.column("text")):
+                key, count = np.unique(Sets(piece, np.zeros(0, np.uint64)).tokens, return_counts=True)
+                often = count >= COMMON_DOCS
+                yield pa.RecordBatch.from_arrays([pa.array(key[often].view(np.int64)), pa.array(count[often])], ["key", "n"])
+
+    often = docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    rows = often.orderBy(F.desc("n"), "key").limit(COMMON).select("key").toPandas()
+    return np.sort(rows["key"].to_numpy(np.int64).view(np.uint64))
+
+
 def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """(doc_id, key, near): the shingles of each document's prefix; ``near`` marks those of the shortest one."""
 
@@ -172,12 +192,19 @@ def compare(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
+def _whole(short: bytes) -> np.ndarray:
+    """Numbers from hashes of ``HASH_BYTES`` bytes each."""
+    out = np.zeros((len(short) // HASH_BYTES, 8), np.uint8)
+    out[:, :HASH_BYTES] = np.frombuffer(short, np.uint8).reshape(-1, HASH_BYTES)
+    return out.view(np.uint64).ravel()
+
+
 def _linked(sets: DataFrame, kind: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, tokens = [], []
         for batch in batches:
             ids += batch.column("doc_id").to_pylist()
-            tokens += [np.frombuffer(x, np.uint64) for x in batch.column("tokens").to_pylist()]
+            tokens += [_whole(x) for x in batch.column("tokens").to_pylist()]
         links = compare(tokens) if len(tokens) > 1 else []
         yield pa.RecordBatch.from_arrays([pa.array([ids[p[s]] for p in links], sets_type) for s in (0, 1)], ["a", "b"])
 
@@ -198,17 +225,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     same = marks.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "f1", "f2").agg(F.min("doc_id").alias("b"))
     copies = marks.join(same, ["n_shingles", "f1", "f2"]).select(F.col("doc_id").alias("a"), "b")
 
-    # At most COMMON shingles; which ones they are changes the work, not the result.
-    often = _prefixes(docs, np.zeros(0, np.uint64)).where("near").groupBy("key").count().where(F.col("count") >= COMMON_DOCS)
-    common = np.array([r["key"] for r in often.orderBy(F.desc("count"), "key").limit(COMMON).collect()], np.int64).view(np.uint64)
-    common.sort()
-
+    common = common_shingles(docs)
     keys = _prefixes(docs, common)
     centre = keys.groupBy("key").agg(F.min("doc_id").alias("group"), F.max("doc_id").alias("last")).where("group < last").select("key", "group")
     shared = keys.join(centre, "key").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("near"), F.col("group"))).alias("groups"))
     # A similar set has at least the needed size, and the two share more than that size's extra shingles.
     least = marks.join(same, ["n_shingles", "f1", "f2"]).where("doc_id = b").groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
-    enough = F.col("n") > F.floor(F.ceil(F.col("size") * PERCENT / 100) / 8)
+    enough = F.col("n") > F.floor(F.ceil(F.col("size") * PERCENT / 100) / 10)
     member = save(shared.join(least, "doc_id").where(enough).select("doc_id", F.explode("groups").alias("group")), "neighbours")
     size = member.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
     own = member.join(size, "group").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
@@ -220,8 +243,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             at = 0
             for piece in pieces(batch.column("text")):
                 sets = Sets(piece, common)
+                short = sets.tokens.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
                 for i in range(len(piece)):
-                    tokens = sets.tokens[sets.first[i] : sets.first[i + 1]].tobytes()
+                    tokens = short[sets.first[i] : sets.first[i + 1]].tobytes()
                     own = batch.column("places")[at + i].values
                     ids = batch.column("doc_id").take(pa.array([at + i] * len(own)))
                     yield pa.RecordBatch.from_arrays([ids, *own.flatten(), pa.array([tokens] * len(own), pa.binary())], ["doc_id", "group", "i", "j", "tokens"])
