@@ -138,6 +138,20 @@ def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, f"doc_id {kind}, key long, near boolean")
 
 
+def _neighbours(docs: DataFrame, common: np.ndarray, own: DataFrame) -> DataFrame:
+    """(doc_id, group) for the documents in ``own`` (doc_id, n_shingles) that share enough with others.
+
+    It is written before anything else happens, so that the shuffled prefixes can go.
+    """
+    keys = _prefixes(docs, common)
+    centre = keys.groupBy("key").agg(F.min("doc_id").alias("group"), F.max("doc_id").alias("last")).where("group < last").select("key", "group")
+    shared = keys.join(centre, "key").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("near"), F.col("group"))).alias("groups"))
+    # A similar set has at least the needed size, and the two share more than that size's extra shingles.
+    least = own.groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
+    enough = F.col("n") > F.floor(F.ceil(F.col("size") * PERCENT / 100) / 10)
+    return save(shared.join(least, "doc_id").where(enough).select("doc_id", F.explode("groups").alias("group")), "neighbours")
+
+
 def compare(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Pairs (i, j) that connect all similar sets among these, as few as will do.
 
@@ -226,13 +240,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     copies = marks.join(same, ["n_shingles", "f1", "f2"]).select(F.col("doc_id").alias("a"), "b")
 
     common = common_shingles(docs)
-    keys = _prefixes(docs, common)
-    centre = keys.groupBy("key").agg(F.min("doc_id").alias("group"), F.max("doc_id").alias("last")).where("group < last").select("key", "group")
-    shared = keys.join(centre, "key").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("near"), F.col("group"))).alias("groups"))
-    # A similar set has at least the needed size, and the two share more than that size's extra shingles.
-    least = marks.join(same, ["n_shingles", "f1", "f2"]).where("doc_id = b").groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
-    enough = F.col("n") > F.floor(F.ceil(F.col("size") * PERCENT / 100) / 10)
-    member = save(shared.join(least, "doc_id").where(enough).select("doc_id", F.explode("groups").alias("group")), "neighbours")
+    member = _neighbours(docs, common, marks.join(same, ["n_shingles", "f1", "f2"]).where("doc_id = b"))
     size = member.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
     own = member.join(size, "group").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     own = own.select("doc_id", "group", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
