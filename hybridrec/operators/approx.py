@@ -1,7 +1,6 @@
 """Dashboard figures with bounded error: distinct raters, vote quantiles, heavy hitters.
 
-All use Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna
-quantile summary) or plain partial aggregates, so no group is ever collected.
+All use Spark's mergeable quantile summary or plain partial aggregates, so no group is ever collected.
 """
 
 from __future__ import annotations
@@ -11,34 +10,20 @@ from pyspark.sql import functions as F
 
 from hybridrec.operators.ratings import current_votes, latest_list_entries
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile summary: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10000
 # Share of all current entries that makes a novel a heavy hitter.
 HEAVY_SHARE = 0.001
 
 
-def approx_distinct_raters(ratings: DataFrame, exact_below: int = 100_000, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
     """(novel_id, raters_estimate): distinct members with a valid vote per novel.
 
-    A sketch's relative error is largest for small counts, so novels whose
-    sketch estimate is below ``exact_below`` get an exact count from the
-    distinct (novel, member) pairs; the others keep the HyperLogLog++ estimate.
-    Both are partial aggregations; no group is collected.
+    The pairs are made distinct before they are counted, so the figure is exact and a
+    popular novel's members are spread over all tasks.
     """
-    pairs = ratings.select("novel_id", "member_id")
-    sketch = pairs.groupBy("novel_id").agg(F.approx_count_distinct("member_id", rsd).alias("_approx"))
-    small = sketch.where(F.col("_approx") < exact_below).select("novel_id")
-    exact = (
-        pairs.join(small, "novel_id", "left_semi")
-        .distinct()
-        .groupBy("novel_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, "novel_id", "left").select(
-        "novel_id", F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("raters_estimate")
-    )
+    pairs = ratings.select("novel_id", "member_id").distinct()
+    return pairs.groupBy("novel_id").agg(F.count("member_id").cast("double").alias("raters_estimate"))
 
 
 def approx_vote_quantiles(list_entries: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -50,8 +50,13 @@ def latest_list_entries(list_entries: DataFrame) -> DataFrame:
 
 
 def current_votes(list_entries: DataFrame) -> DataFrame:
-    """Current list state with the parsed vote (NULL when not an integer) as ``vote_int``."""
-    return latest_list_entries(list_entries).withColumn("vote_int", java_int("vote"))
+    """The vote of every current list entry, parsed as ``vote_int`` (NULL when not an integer).
+
+    Notes only decide between entries with the same vote, so they are not read.
+    """
+    order = ["lastmod", "added", "vote_date", "vote"]
+    best = list_entries.groupBy("member_id", "novel_id").agg(F.max(F.struct(*order)).alias("_best"))
+    return best.select("member_id", "novel_id", "_best.*").withColumn("vote_int", java_int("vote"))
 
 
 def duplicate_list_entries(list_entries: DataFrame) -> DataFrame:

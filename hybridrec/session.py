@@ -63,3 +63,10 @@ def save(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and is not empty, in any file system Spark can read."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(where) and len(files.listStatus(where)) > 0
