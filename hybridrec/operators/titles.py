@@ -6,7 +6,7 @@ pattern literally and case-insensitively against titles and romanisations.
 
 Searching a batch of patterns is an equi-join on short substrings ("grams"):
 a pattern of length L is joined on its first min(L, 3) characters against
-the grams of the same length of every title (the empty pattern on the empty
+the grams of every title (the empty pattern on the empty
 gram that every title row has), and the literal
 containment test runs only on those candidate pairs. No pattern is ever
 compared with every title, and no pattern table needs to be broadcast.
@@ -61,28 +61,13 @@ def _grams(text: Column, size: int) -> Column:
 
 
 def title_grams(titles: DataFrame) -> DataFrame:
-    """(novel_id, size, gram, title_lc, latin_lc) for gram sizes 0..GRAM.
+    """(novel_id, gram): the substrings of up to GRAM characters of each lower-cased title and romanisation.
 
-    Grams come from the lower-cased title and the lower-cased non-null latin.
-    Size 0 is the empty gram, one per title row, which the empty pattern joins.
+    Every title row also has the empty gram, which the empty pattern joins.
     """
-    t = titles.select(
-        "novel_id",
-        F.lower("title").alias("title_lc"),
-        F.lower("latin").alias("latin_lc"),
-    )
-    out = t.select("novel_id", F.lit(0).alias("size"), F.lit("").alias("gram"), "title_lc", "latin_lc")
-    for size in range(1, GRAM + 1):
-        grams = F.array_distinct(
-            F.concat(
-                _grams(F.col("title_lc"), size),
-                F.coalesce(_grams(F.col("latin_lc"), size), F.array().cast("array<string>")),
-            )
-        )
-        out = out.unionByName(
-            t.select("novel_id", F.lit(size).alias("size"), F.explode(grams).alias("gram"), "title_lc", "latin_lc")
-        )
-    return out
+    t = titles.select("novel_id", F.lower("title").alias("title_lc"), F.lower("latin").alias("latin_lc"))
+    grams = [_grams(F.col(c), size) for c in ("title_lc", "latin_lc") for size in range(1, GRAM + 1)]
+    return t.select("novel_id", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *grams))).alias("gram"))
 
 
 def _contains(hay: Column, needle: Column) -> Column:
@@ -94,16 +79,15 @@ def search_titles(titles: DataFrame, patterns: DataFrame) -> DataFrame:
 
     Matching is literal after lower-casing both sides; ``%`` and ``_`` are
     ordinary characters; the empty pattern matches every titled novel; a null
-    latin never matches. ``patterns`` has a ``pattern`` column.
+    latin never matches. ``patterns`` has a ``pattern`` column. Grams travel
+    without their texts, which only the novels that share a gram with a pattern need.
     """
     p = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
-    probe = p.select(
-        "pattern",
-        F.lower("pattern").alias("_lc"),
-        F.least(F.length(F.lower("pattern")), F.lit(GRAM)).alias("size"),
-    )
-    probe = probe.withColumn("gram", F.substring(F.col("_lc"), F.lit(1), F.col("size")))
-    hits = probe.join(title_grams(titles), ["size", "gram"]).where(
+    lowered = p.withColumn("_lc", F.lower("pattern"))
+    probe = lowered.withColumn("gram", F.substring("_lc", 1, GRAM))
+    maybe = probe.join(title_grams(titles), "gram").select("pattern", "_lc", "novel_id").distinct()
+    texts = titles.select("novel_id", F.lower("title").alias("title_lc"), F.lower("latin").alias("latin_lc"))
+    hits = maybe.join(texts, "novel_id").where(
         _contains(F.col("title_lc"), F.col("_lc")) | _contains(F.col("latin_lc"), F.col("_lc"))
     )
     return hits.select("pattern", "novel_id").distinct()
