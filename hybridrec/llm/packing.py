@@ -28,6 +28,8 @@ END = 2
 SEQUENCE = 4096
 # Words whose tokens a worker remembers.
 MEMORY = 1_000_000
+# New words that are tokenised at a time; the tokenizer's own result for a word takes about a kilobyte.
+BATCH = 4096
 
 
 class WordTokens:
@@ -50,11 +52,15 @@ class WordTokens:
         self.ids = np.array([END], np.uint32)
 
     def _learn(self, t: w.Texts, new: np.ndarray, at: np.ndarray) -> None:
-        data = t.data.tobytes()
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in zip(t.start[at].tolist(), t.end[at].tolist())], add_special_tokens=False)]
-        size = np.array([len(x) for x in found])
+        data, ids, sizes = t.data.tobytes(), [self.ids], []
+        for k in range(0, len(at), BATCH):
+            own = zip(t.start[at[k : k + BATCH]].tolist(), t.end[at[k : k + BATCH]].tolist())
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in own], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter((i for x in found for i in x), np.uint32))
+        size = np.array(sizes)
         start = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))])
+        self.ids = np.concatenate(ids)
         place = np.searchsorted(self.known, new)
         self.known, self.start, self.size = (np.insert(a, place, b) for a, b in ((self.known, new), (self.start, start), (self.size, size)))
 

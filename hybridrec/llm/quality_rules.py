@@ -21,6 +21,7 @@ from hybridrec.sources.catalog import read_table
 
 from . import words as w
 from .tables import free_name, labelled_sample, pieces
+from .words import SLICE_BYTES
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -95,7 +96,7 @@ def text_stats(text: pa.Array) -> pa.Array:
     a word that equal an earlier line, and ``n_repeat_words`` the words that lie
     in an eight-word window found twice or more in the text.
     """
-    done = [_stats(x) for x in pieces(text)]
+    done = [_stats(x) for x in pieces(text, SLICE_BYTES // 2)]  # many arrays at once
     return pa.concat_arrays(done) if done else _stats(text)
 
 
