@@ -45,10 +45,6 @@ def popular_novels(list_entries: DataFrame, share: float = HEAVY_SHARE) -> DataF
     which is already cheaper than a sketch at this grain.
     """
     counts = latest_list_entries(list_entries).groupBy("novel_id").agg(F.count(F.lit(1)).alias("entries_estimate"))
-    total = counts.agg(F.sum("entries_estimate").alias("_t")).withColumn("_k", F.lit(0))
-    return (
-        counts.withColumn("_k", F.lit(0))
-        .join(total, "_k")
-        .where(F.col("entries_estimate") >= F.lit(share) * F.col("_t"))
-        .select("novel_id", "entries_estimate")
-    )
+    total = counts.agg(F.sum("entries_estimate").alias("_t"))  # one row
+    heavy = F.col("entries_estimate") >= F.lit(share) * F.col("_t")
+    return counts.crossJoin(total).where(heavy).select("novel_id", "entries_estimate")
