@@ -5,6 +5,9 @@ share of the mixture asks for; the fraction of a token that cannot be served is
 deficit that the queue carries to the next sequence. After j of N sequences a
 queue of T tokens has served floor(T * j / N), so any task can tell where a token
 goes from its place in the queue alone, and deficits carry over partition borders.
+
+Sources beyond the number of queues share one. There each source's documents are
+spread evenly over the whole queue, so that these sources, too, last to the end.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ SEQUENCE = 4096
 MEMORY = 1_000_000
 # New words that are tokenised at a time; the tokenizer's own result for a word takes about a kilobyte.
 BATCH = 4096
+# Tokens of the shared queue that one task puts in order at a time, about.
+RUN_TOKENS = 8_000_000
 
 
 class WordTokens:
@@ -89,11 +94,11 @@ _TOKENS: dict[str, WordTokens] = {}
 
 
 def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Write each document's ids (little-endian 32-bit, closed by the end id) and its place in its queue.
+    """Write each document's ids (little-endian 32-bit, closed by the end id) and its place in its source.
 
-    ``docs`` has ``doc_id``, ``text`` (null counts as empty) and ``queue``. The table
+    ``docs`` has ``doc_id``, ``text`` (null counts as empty) and ``source``. The table
     adds ``part``, the task that read the document, and ``before``, the ids of the
-    same queue that this task had read earlier.
+    same source that this task had read earlier.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,17 +112,17 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
                 at += len(piece)
                 ids, size = tokens.encode(piece)
                 before = []
-                for q, n in zip(own.column("queue").to_pylist(), size.tolist()):
+                for q, n in zip(own.column("source").to_pylist(), size.tolist()):
                     before.append(seen.get(q, 0))
                     seen[q] = before[-1] + n
                 offsets = np.concatenate([[0], np.cumsum(size) * 4]).astype(np.int32)
                 binary = pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
-                columns = [own.column("doc_id"), own.column("queue"), pa.array([part] * len(size), pa.int32()), pa.array(before, pa.int64()), pa.array(size, pa.int64()), binary]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "queue", "part", "before", "n_tokens", "ids"])
+                columns = [own.column("doc_id"), own.column("source"), pa.array([part] * len(size), pa.int32()), pa.array(before, pa.int64()), pa.array(size, pa.int64()), binary]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "part", "before", "n_tokens", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, queue int, part int, before long, n_tokens long, ids binary"
-    return save(docs.select("doc_id", "text", "queue").mapInArrow(run, schema), "tokens")
+    schema = f"doc_id {kind}, source string, part int, before long, n_tokens long, ids binary"
+    return save(docs.select("doc_id", "text", F.col("source").cast("string")).mapInArrow(run, schema), "tokens")
 
 
 @dataclass(frozen=True)
@@ -140,13 +145,17 @@ def plan(totals: list[int], size: int = SEQUENCE, weights: list[float] | None =
 
     Without ``weights`` every queue lasts to the end. With them, queues are served in
     that proportion until one runs out; the others go on in their own proportion.
+    Queues of weight 0 come last and end together.
     One token per queue is kept free in every sequence for rounding.
     """
     total = np.array(totals, np.int64)
     room = size - len(total)
     if room <= 0:
         raise ValueError(f"{len(total)} queues do not fit sequences of {size} tokens")
-    share = np.ones(len(total)) if weights is None else total / np.maximum(np.array(weights, float) * total.sum(), 1e-12)
+    share = np.ones(len(total))
+    if weights is not None:
+        wanted = np.array(weights, float) * total.sum()
+        share = np.where(wanted > 0, total / np.maximum(wanted, 1e-12), 1e300)
     out, done, first = [], np.zeros_like(total), 0
     for until in np.unique(share[total > 0]):
         upto = np.where(share <= until, total, np.floor(total * (until / np.maximum(share, until))).astype(np.int64))
@@ -192,29 +201,56 @@ def _place(stretches: list[Stretch], queue: np.ndarray, at: np.ndarray, size: np
     return np.concatenate(found)
 
 
+def share_queue(docs: DataFrame, tokens: int) -> DataFrame:
+    """Line up documents of many sources in one queue of ``tokens`` tokens, each source spread evenly over it.
+
+    ``at`` is a document's place in its source of ``total`` tokens, and becomes its place
+    in the queue. Documents are ordered by their relative place in their source. A source's
+    hash says which point of its documents counts, so that sources of one document spread, too.
+    """
+    point = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    docs = docs.withColumn("place", (F.col("at") + point * F.col("n_tokens")) / F.col("total"))
+    docs = docs.withColumn("run", F.floor(F.col("place") * -(-tokens // RUN_TOKENS)))
+    starts, at = [], 0
+    for r in docs.groupBy("run").agg(F.sum("n_tokens").alias("n")).orderBy("run").collect():
+        starts.append((r["run"], at))
+        at += r["n"]
+    starts = docs.sparkSession.createDataFrame(starts, "run long, first long")
+    earlier = Window.partitionBy("run").orderBy("place", "source", "at").rowsBetween(Window.unboundedPreceding, -1)
+    within = docs.withColumn("within", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
+    return within.join(F.broadcast(starts), "run").withColumn("at", F.col("first") + F.col("within"))
+
+
 def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, max_queues: int = 64, weights: dict[str, float] | None = None) -> DataFrame:
     """Pieces of documents with their place in sequences of at most ``size`` tokens.
 
-    The ``max_queues`` most frequent values of ``source`` have a queue each; all other
-    rows, nulls included, share one. ``weights`` gives the mixture by source (others: 0,
-    which is served last); by default every sequence mirrors the whole corpus. Every
-    token lies in one piece. ``ids`` are little-endian 32-bit numbers.
+    Every ``source`` that ``weights`` names has a queue, and those with the most tokens
+    fill up the number to ``max_queues``; null counts as a source. All others share one
+    queue, over which each of them is spread evenly. ``weights`` gives the mixture by source
+    (others: 0, which is served last); by default every sequence mirrors the whole corpus.
+    Every token lies in one piece. ``ids`` are little-endian 32-bit numbers.
     """
-    spark = docs.sparkSession
-    counts = docs.where(F.col("source").isNotNull()).groupBy("source").count()
-    names = [r["source"] for r in counts.orderBy(F.desc("count"), "source").limit(max_queues).collect()]
-    queues = spark.createDataFrame([(s, i + 1) for i, s in enumerate(names)], "source string, queue int")
-    docs = docs.select("doc_id", "text", "source").join(F.broadcast(queues), "source", "left")
-    tokens = tokenize(docs.withColumn("queue", F.coalesce("queue", F.lit(0))), tokenizer)
-
-    held = tokens.groupBy("queue", "part").agg(F.sum("n_tokens").alias("n"))
-    totals = [0] * (len(names) + 1)
-    for r in held.groupBy("queue").agg(F.sum("n").alias("n")).collect():
-        totals[r["queue"]] = r["n"]
+    tokens = tokenize(docs, tokenizer)
+    own = Window.partitionBy("source")
+    earlier = own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    held = tokens.groupBy("source", "part").agg(F.sum("n_tokens").alias("n"))
+    held = held.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"), F.sum("n").over(own).alias("total"))
+    held = save(held, "sources")
+
+    given = weights or {}
+    named = F.coalesce(F.col("source").isin(list(given)), F.lit(False))
+    sources = held.where("base = 0")  # one row each, as no document is without tokens
+    most = sources.orderBy(named.desc(), F.desc("total"), "source").limit(max(max_queues, len(given)) + 1).collect()
+    queues = [r for i, r in enumerate(most) if i < max_queues or r["source"] in given]
+    names = [r["source"] for r in queues]
+    # The position is 0 for a source that is not found, and null for null.
+    position = F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.col("source"))
+    queue = F.coalesce(position, F.lit(names.index(None) + 1 if None in names else 0))
+    shared = 0
+    if len(most) > len(queues):
+        shared = sources.where(queue == 0).agg(F.sum("total")).first()[0]
     mixture = None if weights is None else [0.0] + [weights.get(s, 0.0) for s in names]
-    stretches = plan(totals, size, mixture)
-    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    base = held.select("queue", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    stretches = plan([shared] + [r["total"] for r in queues], size, mixture)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,10 +267,16 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, max_queues: int
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), *values, binary.cast(pa.binary())], names_out)
 
     names_out = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-    placed = tokens.join(base, ["queue", "part"]).withColumn("at", F.col("base") + F.col("before"))
+    places = held.select(F.col("source").alias("of"), F.col("part").alias("by"), "base", "total", queue.alias("queue"))
+    placed = tokens.join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("by")))
+    placed = placed.withColumn("at", F.col("base") + F.col("before"))
+    columns = ["doc_id", "queue", "at", "n_tokens", "ids"]
+    if shared:
+        rest = share_queue(placed.where("queue = 0"), shared).select(columns)
+        placed = placed.where("queue > 0").select(columns).union(rest)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return placed.select("doc_id", "queue", "at", "n_tokens", "ids").mapInArrow(run, schema)
+    return placed.select(columns).mapInArrow(run, schema)
 
 
 def default_tokenizer() -> str:

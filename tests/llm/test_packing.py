@@ -47,10 +47,41 @@ def test_given_mixture():
     assert [s.sequences for s in stretches] == [5, 7]
     first = stretches[0]
     assert [int(first.served(q, np.array(1))) for q in (1, 2)] == [400, 400]
+    assert [s.total.tolist() for s in p.plan([300, 100, 50], 103, [0, 0, 1])] == [[0, 0, 50], [300, 100, 0]]
     with pytest.raises(ValueError):
         p.plan([1] * 10, 10)
 
 
+def by_source(docs, pieces, tokenizer, size):
+    """Tokens of each source in each sequence, after the usual checks."""
+    check(docs.collect(), pieces, tokenizer, size)
+    source = {r.doc_id: r.source for r in docs.collect()}
+    return pieces.assign(source=pieces["doc_id"].map(source).fillna("none")).pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+
+
+def test_sources_that_share_a_queue_last_to_the_end(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(p, "RUN_TOKENS", 500)
+    rows = [(100 * s + i, "a b c d e f g", f"s{s}" if s else None) for s in range(9) for i in range(40)]  # one source after the other
+    rows += [(1000 + i, "a b c", f"single{i}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(2)
+    held = by_source(docs, p.pack(docs, p.default_tokenizer(), 256, 2).toPandas(), tokenizer, 256)
+    quarters = held.groupby(np.arange(len(held)) * 4 // len(held)).sum()
+    assert len(held) >= 12
+    for name in ["none", *(f"s{s}" for s in range(1, 9))]:
+        assert quarters[name].min() > 0.15 * quarters[name].sum()
+    single = quarters.filter(like="single").sum(axis=1)
+    assert single.min() > 0.1 * single.sum()
+
+
+def test_queues_go_to_named_sources_and_to_those_with_most_tokens(spark, tokenizer):
+    rows = [(i, "a", "many") for i in range(60)] + [(100 + i, "a " * 999, "long") for i in range(2)] + [(200 + i, "a " * 9, "named") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    held = by_source(docs, p.pack(docs, p.default_tokenizer(), 104, 1).toPandas(), tokenizer, 104)
+    assert held["long"].max() - held["long"].min() <= 1
+    held = by_source(docs, p.pack(docs, p.default_tokenizer(), 104, 1, {"named": 0.5, "long": 0.5}).toPandas(), tokenizer, 104)
+    assert (held.loc[:2, ["named", "long"]] >= 49).all(axis=None) and held.loc[:2, "many"].sum() == 0
+
+
 def test_a_missing_tokenizer_is_an_error(odd_docs):
     with pytest.raises(Exception):
         p.pack(odd_docs, os.path.join(os.path.dirname(__file__), "none.json")).count()
