@@ -200,16 +200,18 @@ def archive_pages(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFram
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.where(F.col("page_id").isNotNull()).select("page_id", "url", payload.alias("payload"))
-    keys = pages.select("page_id", F.unhex(F.sha1("payload")).alias("sha1"), F.length("payload").alias("n"))
+    pages = pages.withColumns({"sha1": F.unhex(F.sha1("payload")), "n": F.length("payload")})
+    keys = pages.select("page_id", "sha1", "n")
     first = keys.where(F.col("n") >= min_bytes).groupBy("sha1", "n").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
-    again = keys.join(first.where("copies > 1"), ["sha1", "n"]).where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    again = keys.join(first.where("copies > 1"), ["sha1", "n"]).where("page_id > refers_to").drop("copies").distinct()
 
     @F.arrow_udf("string")
     def digest(sha1: pa.Array) -> pa.Array:
         return pa.array([base64.b32encode(x).decode() for x in sha1.to_pylist()])
 
-    named = pages.withColumn("digest", digest(F.unhex(F.sha1("payload"))))
-    return write_packages(named.join(again, "page_id", "left"), folder)
+    # A page_id can come with several payloads, and each of them is a copy or not.
+    named = pages.withColumn("digest", digest("sha1"))
+    return write_packages(named.join(again, ["page_id", "sha1", "n"], "left"), folder)
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:

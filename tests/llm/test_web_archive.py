@@ -37,6 +37,16 @@ def test_odd_pages(spark, scratch):
     assert a.read_records(a.list_records(a.archive_pages(pages.where("false"), f"{scratch}/none"))).count() == 0
 
 
+def test_a_page_id_with_several_payloads(spark, scratch):
+    rows = [(1, "u", "one"), (2, "u", "two"), (3, "u", "one"), (3, "u", "own"), (4, "u", "one"), (4, "u", "two")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    back = a.read_records(a.list_records(a.archive_pages(pages, f"{scratch}/several"))).collect()
+    assert sorted((r.page_id, r.refers_to or 0, r.html, r.payload_digest) for r in back) == [
+        (1, 0, b"one", digest(b"one")), (2, 0, b"two", digest(b"two")), (3, 0, b"own", digest(b"own")),
+        (3, 1, None, digest(b"one")), (4, 1, None, digest(b"one")), (4, 2, None, digest(b"two")),
+    ]
+
+
 def test_directories_with_and_without_zip64():
     for wide in (False, True):
         file = io.BytesIO()
