@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
 from hybridrec.sources.catalog import read_table
 
-from .tables import free_name, save
+from .tables import free_name, parts, save
 
 # Rows ranked by one task at a time, about.
 RUN_ROWS = 100_000
@@ -52,18 +52,46 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def text_order(column: str) -> Column:
-    """A number that orders strings by their first seven bytes."""
-    head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+    """A dimension that orders rows by a column's whole texts."""
+    return F.col(column).cast("string")
+
+
+def text_cells(rows: DataFrame, text: Column, bits: int) -> list[tuple[str, int]]:
+    """The first text of each cell and the cell's number, in order.
+
+    A text's cell is where the middle of its rows lies among all rows in the order
+    of texts, so a frequent text has a cell of its own. Distinct texts are counted
+    and sorted in Spark; a count per range and a text per cell are collected.
+    """
+    counts = rows.select(text.alias("text")).where("text is not null").groupBy("text").agg(F.count(F.lit(1)).alias("n"))
+    counts = save(counts.repartitionByRange(parts(rows.sparkSession), "text").withColumn("range", F.spark_partition_id()), "texts")
+    starts, total = [], 0
+    for r in counts.groupBy("range").agg(F.sum("n").alias("n")).orderBy("range").collect():
+        starts.append((r["range"], total))
+        total += r["n"]
+    base = F.broadcast(rows.sparkSession.createDataFrame(starts, "range int, base long"))
+    upto = F.sum("n").over(Window.partitionBy("range").orderBy("text"))
+    middle = F.col("base") + F.col("upto") - F.col("n") / 2
+    cell = F.floor(middle * (1 << bits) / max(total, 1)).cast("int")
+    found = counts.withColumn("upto", upto).join(base, "range").groupBy(cell.alias("cell")).agg(F.min("text").alias("text"))
+    return [(r["text"], r["cell"]) for r in found.orderBy("cell").collect()]
 
 
 def with_curve_index(rows: DataFrame, dimensions: dict[str, Column], name: str, bits: int = 4) -> DataFrame:
     """Add the Hilbert index of each row's cell; a dimension is cut at its quantiles, and null lies in the first cell."""
     cuts = np.linspace(0, 1, (1 << bits) + 1)[1:-1].tolist()
-    found = rows.agg(*[F.percentile_approx(c.cast("double"), cuts).alias(f"d{i}") for i, c in enumerate(dimensions.values())]).first()
+    kinds = [f.dataType for f in rows.select(*dimensions.values()).schema]
+    numbers = [F.percentile_approx(c.cast("double"), cuts).alias(f"d{i}") for i, c in enumerate(dimensions.values()) if not isinstance(kinds[i], StringType)]
+    found = rows.agg(*numbers).first() if numbers else None
     cells = []
     for i, c in enumerate(dimensions.values()):
-        level, own = F.lit(0), sorted(set(found[i] or []))
+        if isinstance(kinds[i], StringType):
+            level = F.lit(0)
+            for text, number in text_cells(rows, c, bits):
+                level = F.when(c >= text, number).otherwise(level)
+            cells.append(level.cast("long"))
+            continue
+        level, own = F.lit(0), sorted(set(found[f"d{i}"] or []))
         for at in own:
             level = level + F.coalesce((c.cast("double") > at).cast("int"), F.lit(0))
         # Few distinct values are spread over the whole axis, so that each dimension weighs the same.

@@ -49,3 +49,17 @@ def test_files_hold_few_values_of_each_dimension(spark, small, scratch):
     back = spark.read.parquet(f"{scratch}/shards")
     assert back.count() == docs.count()
     assert back.groupBy("shard").agg(F.countDistinct("lang").alias("n")).agg(F.avg("n")).first()[0] < docs.select("lang").distinct().count()
+
+
+def test_texts_that_begin_alike_are_told_apart(spark):
+    source = F.concat(F.lit("https://example.org/"), F.col("id") % 8)
+    docs = spark.range(1600).select(F.col("id").alias("doc_id"), source.alias("source"), F.hash("id").alias("n"))
+    got = s.shard(docs, {"source": s.text_order("source"), "n": F.col("n")}, "doc_id", 16).toPandas()
+    balanced(got, 16)
+    assert got.groupby("shard")["source"].nunique().mean() <= 3
+
+
+def test_cells_follow_the_share_of_rows(spark):
+    rows = spark.createDataFrame([(x,) for x in ["common_a"] * 2 + ["common_b"] * 12 + ["common_c"] * 2 + [None]], "t string")
+    assert s.text_cells(rows, F.col("t"), 2) == [("common_a", 0), ("common_b", 2), ("common_c", 3)]
+    assert s.text_cells(rows.where("t is null"), F.col("t"), 2) == []
