@@ -206,6 +206,13 @@ def blended_scores(
     Maxima are taken over each kind's whole candidate set, before candidates
     with only one kind are dropped.
     """
+    both = normalized_candidates(ratings, weights, seeds)
+    strength = F.lit(vote_weight) * F.col("vote_part") + F.lit(tag_weight) * F.col("tag_part")
+    return both.select("seed_id", "novel_id", strength.alias("strength"), "vote_score", "tag_score", "co_raters", "shared_tags")
+
+
+def normalized_candidates(ratings: DataFrame, weights: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Candidates with both kinds of evidence, with raw scores and, as ``vote_part`` and ``tag_part``, normalized ones."""
     c = candidate_scores(ratings, weights, seeds)
     # Maxima over each seed's whole candidate set, as a window on the seed:
     # one shuffle by seed, and the pair aggregation is computed once.
@@ -215,12 +222,11 @@ def blended_scores(
         .withColumn("_mt", F.max("tag_score").over(by_seed))
         .where(F.col("has_vote") & F.col("has_tag"))
     )
-    nv = _normalized(F.col("vote_score"), F.col("_mv"))
-    nt = _normalized(F.col("tag_score"), F.col("_mt"))
     return both.select(
         "seed_id",
         "novel_id",
-        (F.lit(vote_weight) * nv + F.lit(tag_weight) * nt).alias("strength"),
+        _normalized(F.col("vote_score"), F.col("_mv")).alias("vote_part"),
+        _normalized(F.col("tag_score"), F.col("_mt")).alias("tag_part"),
         "vote_score",
         "tag_score",
         "co_raters",
@@ -243,7 +249,7 @@ def top_n(
     df: DataFrame,
     n: int = DEFAULT_N,
     score: str = "strength",
-    by: str = "seed_id",
+    by: str | list[str] = "seed_id",
     item: str = "novel_id",
 ) -> DataFrame:
     """The ``n`` best rows per group as ``rank`` 1..n.

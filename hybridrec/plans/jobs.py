@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hybridrec.operators import approx, graph, ids, ratings, similarity, stats, tags, titles
 from hybridrec.operators import factors as fm
-from hybridrec.plans import batch, reports, requests
+from hybridrec.plans import audits, batch, reports, requests
 from hybridrec.session import scratch_path
 from hybridrec.sources import dump
 from hybridrec.sources.catalog import Catalog, read_table
@@ -285,6 +285,21 @@ def corating_components(spark: SparkSession, path: str) -> DataFrame:
     return graph.corating_components(ratings.valid_ratings(read_table(spark, path, "list_entries")))
 
 
+# ------------------------------------------------------------------ audits
+
+
+def ignored_votes_impact(spark: SparkSession, path: str) -> DataFrame:
+    """How each novel's top ten changes when ignored members and votes are left out."""
+    c = _cat(spark, path)
+    return audits.ignored_votes_impact(c.list_entries, c.tag_votes, c.members)
+
+
+def blend_backtest(spark: SparkSession, path: str) -> DataFrame:
+    """Hits of eleven blends of ratings and tags among the novels that members rated later."""
+    c = _cat(spark, path)
+    return audits.blend_backtest(c.list_entries, c.tag_votes)
+
+
 # ---------------------------------------------------------- factor model
 
 
