@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrec.operators import approx, graph, ids, ratings, similarity, stats, tags, titles
+from hybridrec.operators import approx, graph, ids, ratings, reading, similarity, stats, suggest, tags, titles
 from hybridrec.operators import factors as fm
 from hybridrec.plans import audits, batch, reports, requests
 from hybridrec.session import scratch_path
@@ -199,6 +199,11 @@ def answer_requests(spark: SparkSession, path: str) -> DataFrame:
     return requests.answer_requests(_cat(spark, path))
 
 
+def suggest_titles(spark: SparkSession, path: str) -> DataFrame:
+    """Closest titles for every logged title search that found nothing."""
+    return suggest.suggest_titles(read_table(spark, path, "novel_titles"), resolve_requests(spark, path))
+
+
 def encode_ids(spark: SparkSession, path: str) -> DataFrame:
     """Packed keys of the text ids of id requests."""
     r = read_table(spark, path, "seed_requests").where(F.col("req_type") == "id")
@@ -223,6 +228,11 @@ def member_activity(spark: SparkSession, path: str) -> DataFrame:
     return stats.member_activity(read_table(spark, path, "list_entries"), read_table(spark, path, "tag_votes"))
 
 
+def read_next(spark: SparkSession, path: str) -> DataFrame:
+    """What readers of each novel start next."""
+    return reading.read_next(read_table(spark, path, "list_entries"))
+
+
 def novel_profile(spark: SparkSession, path: str) -> DataFrame:
     """Catalogue page of every novel."""
     return reports.novel_profile(_cat(spark, path))
