@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hybridrec.operators import approx, graph, ids, ratings, reading, similarity, stats, suggest, tags, titles
 from hybridrec.operators import factors as fm
 from hybridrec.plans import audits, batch, reports, requests
-from hybridrec.session import scratch_path
+from hybridrec.session import save, scratch_path
 from hybridrec.sources import dump
 from hybridrec.sources.catalog import Catalog, read_table
 
@@ -310,6 +310,12 @@ def blend_backtest(spark: SparkSession, path: str) -> DataFrame:
     return audits.blend_backtest(c.list_entries, c.tag_votes)
 
 
+def compare_recommenders(spark: SparkSession, path: str) -> DataFrame:
+    """Hits of the hybrid, the factor model and plain popularity among the novels that members rated later."""
+    c = _cat(spark, path)
+    return audits.compare_recommenders(c.list_entries, c.tag_votes)
+
+
 # ---------------------------------------------------------- factor model
 
 
@@ -338,6 +344,12 @@ def predicted_votes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def factor_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    """Ten unlisted novels with the highest predicted vote for every member, by a model of all current votes."""
+    entries = read_table(spark, path, "list_entries")
+    return fm.recommend_unlisted(fm.fit_factor_model(save(fm.training_votes(entries), "training-votes")), entries)
+
+
 def minhash_tag_neighbors(spark: SparkSession, path: str) -> DataFrame:
     """Ten most similar novels per novel by MinHash-estimated Jaccard similarity of tag sets."""
     return similarity.minhash_neighbours(tags.tag_weights(read_table(spark, path, "tag_votes")))
