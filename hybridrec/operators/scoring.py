@@ -172,8 +172,8 @@ def candidate_scores(ratings: DataFrame, weights: DataFrame, seeds: DataFrame |
         "novel_id",
         vote_score_expr(F.col("sxy"), F.col("sx")).alias("vote_score"),
         "tag_score",
-        (F.col("co_raters") > 0).alias("has_vote"),
-        (F.col("shared_tags") > 0).alias("has_tag"),
+        F.col("sx").isNotNull().alias("has_vote"),
+        F.col("tag_score").isNotNull().alias("has_tag"),
         F.col("co_raters").cast("bigint").alias("co_raters"),
         F.col("shared_tags").cast("bigint").alias("shared_tags"),
     )
@@ -214,14 +214,10 @@ def blended_scores(
 def normalized_candidates(ratings: DataFrame, weights: DataFrame, seeds: DataFrame | None) -> DataFrame:
     """Candidates with both kinds of evidence, with raw scores and, as ``vote_part`` and ``tag_part``, normalized ones."""
     c = candidate_scores(ratings, weights, seeds)
-    # Maxima over each seed's whole candidate set, as a window on the seed:
-    # one shuffle by seed, and the pair aggregation is computed once.
-    by_seed = Window.partitionBy("seed_id")
-    both = (
-        c.withColumn("_mv", F.max("vote_score").over(by_seed))
-        .withColumn("_mt", F.max("tag_score").over(by_seed))
-        .where(F.col("has_vote") & F.col("has_tag"))
-    )
+    # Maxima over each seed's whole candidate set: one row per seed, from the same shuffled
+    # sums as the scores, so that the scored pairs are not shuffled once more by seed.
+    best = c.groupBy("seed_id").agg(F.max("vote_score").alias("_mv"), F.max("tag_score").alias("_mt"))
+    both = c.where(F.col("has_vote") & F.col("has_tag")).join(best, "seed_id")
     return both.select(
         "seed_id",
         "novel_id",
