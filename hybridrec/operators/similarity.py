@@ -1,13 +1,7 @@
-"""Approximate neighbours by tag sets (MinHash with banding) and sampled hybrid scores.
+"""Neighbours by tag sets, and hybrid scores from samples.
 
-MinHash: a novel's tag set is the set of tags with a tag weight on it. Each
-of ``num_hashes`` hash functions maps a tag to a 64-bit value (``xxhash64``
-of the tag and the function number); a novel's signature is the minimum per
-function, so two signatures agree at one position with probability equal to
-the Jaccard similarity of the sets. Signatures are cut into bands; novels
-sharing a whole band become candidates through an equi-join on the band
-hash (hot buckets split like any hot key), and each candidate pair's
-similarity is estimated from the agreeing positions.
+Neighbours: a novel's tag set is the set of tags with a tag weight on it. Novels with equal sets are
+compared once, and sets meet through the tags they share.
 
 Sampled scores: co-raters of a seed are kept with a per-seed probability
 that brings a hot seed down to about ``target_raters`` raters, and tag votes
@@ -21,71 +15,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hybridrec.functions.ordering import rank_key
 from hybridrec.operators.pairs import salted_join
-from hybridrec.operators.scoring import restrict_to_seeds, vote_score_expr
+from hybridrec.operators.scoring import restrict_to_seeds, top_n, vote_score_expr
+from hybridrec.session import save
 
-NUM_HASHES = 64
-BAND_ROWS = 4
 NEIGHBOURS = 10
 TARGET_RATERS = 1000
 TAG_VOTE_RATE = 0.5
 HASH_SCALE = 1_000_000
 
 
-def minhash_signatures(weights: DataFrame, num_hashes: int = NUM_HASHES) -> DataFrame:
-    """(novel_id, sig ARRAY<BIGINT>): the minimum hash of the novel's tags per function."""
-    sets = weights.select("novel_id", "tag_id")
-    per_fn = (
-        sets.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(num_hashes - 1))))
-        .groupBy("novel_id", "i")
-        .agg(F.min(F.xxhash64("tag_id", "i")).alias("m"))
-    )
-    # A signature has a fixed length, so collecting it per novel is bounded.
-    return per_fn.groupBy("novel_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "m"))), lambda x: x["m"]).alias("sig")
-    )
+def tag_neighbours(weights: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """(novel_id, rank, neighbour_id, similarity): the ``k`` novels with the most similar tag set, equal ones by lower id.
 
+    Similarity is the exact Jaccard similarity. Novels that share no tag with a novel are not its neighbours.
+    """
+    order = Window.partitionBy("tags").orderBy("novel_id")
+    sets = save(weights.groupBy("novel_id").agg(F.array_sort(F.collect_set("tag_id")).alias("tags")), "tag-sets")
+    first = sets.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+    distinct = save(first.groupBy("tags").agg(F.min("novel_id").alias("set_id"), F.collect_list("novel_id").alias("novels")), "distinct-tag-sets")
 
-def minhash_neighbours(
-    weights: DataFrame,
-    k: int = NEIGHBOURS,
-    num_hashes: int = NUM_HASHES,
-    band_rows: int = BAND_ROWS,
-) -> DataFrame:
-    """(novel_id, rank, neighbour_id, similarity): the k most similar novels by estimated Jaccard."""
-    sig = minhash_signatures(weights, num_hashes)
-    bands = sig.select(
-        "novel_id",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(num_hashes // band_rows - 1)),
-                lambda b: F.xxhash64(b, F.slice("sig", b * band_rows + 1, band_rows)),
-            )
-        ).alias("bucket"),
-    )
-    left = bands.select("bucket", "novel_id")
-    right = bands.select("bucket", F.col("novel_id").alias("neighbour_id"))
-    pairs = (
-        salted_join(left, right, "bucket", "novel_id")
-        .where(F.col("novel_id") != F.col("neighbour_id"))
-        .select("novel_id", "neighbour_id")
-        .distinct()
-    )
-    a = sig.select("novel_id", F.col("sig").alias("sa"))
-    b = sig.select(F.col("novel_id").alias("neighbour_id"), F.col("sig").alias("sb"))
-    agree = F.aggregate(
-        F.zip_with("sa", "sb", lambda x, y: F.when(x == y, F.lit(1)).otherwise(F.lit(0))), F.lit(0), lambda s, x: s + x
-    )
-    scored = pairs.join(a, "novel_id").join(b, "neighbour_id").select(
-        "novel_id", "neighbour_id", (agree / F.lit(float(num_hashes))).alias("similarity")
-    )
-    w = Window.partitionBy("novel_id").orderBy(rank_key("similarity").desc(), F.col("neighbour_id").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("novel_id", "rank", "neighbour_id", "similarity")
-    )
+    tags = distinct.select("set_id", F.size("tags").alias("n"), F.explode("tags").alias("tag_id"))
+    others = tags.select("tag_id", F.col("set_id").alias("other_id"), F.col("n").alias("m"))
+    shared = salted_join(tags, others, "tag_id", "set_id").groupBy("set_id", "other_id", "n", "m").agg(F.count(F.lit(1)).alias("both"))
+    scored = shared.select("set_id", "other_id", (F.col("both") / (F.col("n") + F.col("m") - F.col("both"))).alias("similarity"))
+    # A novel may find itself first, so one more is kept until then. A set ranks by its lowest novel.
+    near = top_n(scored, k + 1, score="similarity", by="set_id", item="other_id").drop("rank")
+    near = near.join(distinct.select(F.col("set_id").alias("other_id"), F.explode("novels").alias("neighbour_id")), "other_id")
+    near = top_n(near, k + 1, score="similarity", by="set_id", item="neighbour_id").drop("rank")
+    own = sets.join(distinct, "tags").select("novel_id", "set_id").join(near, "set_id").where("novel_id != neighbour_id")
+    return top_n(own, k, score="similarity", by="novel_id", item="neighbour_id").select("novel_id", "rank", "neighbour_id", "similarity")
 
 
 def _keep(member: str, salt: str, rate) -> F.Column:

@@ -350,6 +350,6 @@ def factor_recommendations(spark: SparkSession, path: str) -> DataFrame:
     return fm.recommend_unlisted(fm.fit_factor_model(save(fm.training_votes(entries), "training-votes")), entries)
 
 
-def minhash_tag_neighbors(spark: SparkSession, path: str) -> DataFrame:
-    """Ten most similar novels per novel by MinHash-estimated Jaccard similarity of tag sets."""
-    return similarity.minhash_neighbours(tags.tag_weights(read_table(spark, path, "tag_votes")))
+def tag_neighbours(spark: SparkSession, path: str) -> DataFrame:
+    """The ten novels with the most similar tag set for every novel."""
+    return similarity.tag_neighbours(tags.tag_weights(read_table(spark, path, "tag_votes")))
