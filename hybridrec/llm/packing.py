@@ -37,11 +37,20 @@ BATCH = 4096
 RUN_TOKENS = 8_000_000
 
 
+# ASCII characters by kind: letters, digits and signs. The apostrophe can belong to a letter ('s) and has none.
+KIND = np.zeros(256, np.uint8)
+KIND[33:127] = 3
+KIND[[*range(65, 91), *range(97, 123)]], KIND[48:58], KIND[39] = 1, 2, 0
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
 class WordTokens:
-    """Token ids of whole texts, with those of each distinct word computed once.
+    """Token ids of whole texts, with those of each distinct piece of a word computed once.
 
-    The tokenizer splits texts at white space before anything else, so the ids of
-    a text are those of its words in order.
+    The tokenizer splits texts at white space, and words where an ASCII letter, digit or sign follows one of another
+    kind, so the ids of a text are those of these pieces in order. It ignores case; pieces in plain ASCII are
+    lower-cased first, and "The" and "the," share an entry.
     """
 
     def __init__(self, path: str):
@@ -49,12 +58,18 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores are Spark's
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
-
-    def clear(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.start = self.size = np.zeros(0, np.int64)
         self.ids = np.array([END], np.uint32)
+        self.known = np.zeros(0, np.uint64)
+        self.start = self.size = self.seen = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Drop the pieces that only one slice of texts had."""
+        often = self.seen > 1
+        size = self.size[often]
+        start = np.cumsum(size) - size
+        ids = self.ids[np.repeat(self.start[often] - start, size) + np.arange(size.sum())]
+        self.ids = np.concatenate([self.ids[:1], ids])
+        self.known, self.start, self.size, self.seen = self.known[often], start + 1, size, np.zeros(len(size), np.int64)
 
     def _learn(self, t: w.Texts, new: np.ndarray, at: np.ndarray) -> None:
         data, ids, sizes = t.data.tobytes(), [self.ids], []
@@ -67,14 +82,15 @@ class WordTokens:
         start = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate(ids)
         place = np.searchsorted(self.known, new)
-        self.known, self.start, self.size = (np.insert(a, place, b) for a, b in ((self.known, new), (self.start, start), (self.size, size)))
+        old = (self.known, new), (self.start, start), (self.size, size), (self.seen, np.zeros(len(new), np.int64))
+        self.known, self.start, self.size, self.seen = (np.insert(a, place, b) for a, b in old)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts, each text closed by the end id, and the number of ids per text."""
-        t = w.Texts(column)
+        t = word_pieces(column)
         distinct, at, word = np.unique(t.hashes(), return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > MEMORY:
-            self.clear()
+            self._forget()
         place = np.searchsorted(self.known, distinct)
         new = np.ones(len(distinct), bool)
         if len(self.known):
@@ -82,6 +98,7 @@ class WordTokens:
         if new.any():
             self._learn(t, distinct[new], at[new])
             place = np.searchsorted(self.known, distinct)
+        self.seen[place] += 1
         start = np.insert(self.start[place][word], t.first[1:], 0)
         size = np.insert(self.size[place][word], t.first[1:], 1)
         ends = np.cumsum(size)
@@ -90,6 +107,42 @@ class WordTokens:
         return ids, np.diff(ends[closed - 1], prepend=0)
 
 
+def word_pieces(column: pa.Array) -> w.Texts:
+    """The texts with their words cut where letters, digits and signs meet, and plain pieces in lower case.
+
+    A word with "<|" stays as it is, since it may name a special token.
+    """
+    t = w.Texts(column)
+    kind = KIND[t.data]
+    cuts = 1 + np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0))
+    special = np.zeros(len(t.start), bool)
+    special[np.searchsorted(t.start, np.flatnonzero((t.data[:-1] == 60) & (t.data[1:] == 124)), "right") - 1] = True
+    raw = _covered(t.start[special], t.end[special], len(t.data))
+    cuts = cuts[~raw[cuts]]
+    t.start, t.end = _merged(t.start, cuts, len(t.data)), _merged(t.end, cuts, len(t.data))
+    t.first = np.searchsorted(t.start, t.offsets)
+    foreign = np.concatenate([[0], np.cumsum(t.data >= 128)])
+    mixed = foreign[t.end] > foreign[t.start]
+    raw |= _covered(t.start[mixed], t.end[mixed], len(t.data))
+    t.data = np.where(raw, t.data, LOWER[t.data])
+    return t
+
+
+def _merged(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """The places from 0 to ``n`` that are in either array, in order."""
+    held = np.zeros(n + 1, bool)
+    held[a] = held[b] = True
+    return np.flatnonzero(held)
+
+
+def _covered(start: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` bytes lie in one of the ranges, which do not overlap."""
+    step = np.zeros(n + 1, np.int8)
+    step[start] += 1
+    step[end] -= 1
+    return np.cumsum(step[:-1]) > 0
+
+
 _TOKENS: dict[str, WordTokens] = {}
 
 

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +43,19 @@ def test_odd_rows(odd_docs, no_docs, tokenizer):
     assert p.pack(no_docs, p.default_tokenizer()).count() == 0
 
 
+def test_ids_are_those_of_the_tokenizer(tokenizer):
+    """Made-up texts in which letters, digits, signs, accents and names of special tokens meet at random."""
+    parts = ["It's", "'s", "'S", "don't", "!'re", "ÀΣ", "Σ.a", "J\u030c", "e\u0301", "=\u0338", "<|endoftext|>", "<|STARTOFTEXT|>", "<|", "|>", "The", "the", "9", "42", "...", "漢字", "🙂", "_", " ", "\n", "\u3000", "\u00a0", "\x00"]
+    draw = np.random.default_rng(8)
+    texts = ["".join(draw.choice(parts, draw.integers(0, 12))) for _ in range(3000)]
+    tokens = p.WordTokens(p.default_tokenizer())
+    for slices in (texts[:1500], texts[1500:], texts[:10]):
+        ids, size = tokens.encode(pa.array(slices))
+        expected = [tokenizer.encode(t, add_special_tokens=False).ids + [p.END] for t in slices]
+        assert size.tolist() == [len(x) for x in expected] and ids.tolist() == [i for x in expected for i in x]
+        tokens._forget()
+
+
 def test_given_mixture():
     stretches = p.plan([0, 8000, 2000], 1002, [0, 0.5, 0.5])
     assert [s.sequences for s in stretches] == [5, 7]
