@@ -27,16 +27,20 @@ from hybridrec.operators.components import connected_components
 from hybridrec.sources.catalog import read_table
 
 from . import words as w
-from .tables import free_name, pieces, save
+from .tables import pieces, save
 
 SHINGLE = 5
 PERCENT = 80
 # How many shingles are moved to the end of the order at most, and in how many documents of a slice one must be found for that.
 COMMON, COMMON_DOCS = 50_000, 4
+# The prefixes that seek candidates are longer by the set's size divided by this.
+LONGER = 10
+# Bits of a shingle's hash that candidates are sought by; equal ones of different shingles only add candidates.
+KEY_BITS = 48
 # Bytes of a shingle's hash that are compared within a block.
 HASH_BYTES = 5
-# Documents of a group that are compared at a time.
-BLOCK = 256
+# Documents of a group, and their shingles, that are compared at a time; a pair of blocks may have twice as many.
+BLOCK, BLOCK_SHINGLES = 256, 250_000
 # Bits of the filter over documents with neighbours: 16 MB for any input. If it fills up, it lets more texts through.
 FILTER_BITS = 1 << 27
 LOWER = np.arange(256, dtype=np.uint8)
@@ -80,7 +84,7 @@ def needed(n: np.ndarray) -> np.ndarray:
 
 def extra(n: np.ndarray) -> np.ndarray:
     """By how many shingles the prefix of a set of ``n`` is longer than the shortest one when candidates are sought."""
-    return n // 10
+    return n // LONGER
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
@@ -135,14 +139,14 @@ def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 near = place[chosen] < shortest[sets.row[chosen]]
                 ids = batch.column("doc_id").take(pa.array(sets.row[chosen] + at))
                 at += len(piece)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sets.tokens[chosen].view(np.int64)), pa.array(near)], ["doc_id", "key", "near"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array((sets.tokens[chosen] >> np.uint64(64 - KEY_BITS)).view(np.int64)), pa.array(near)], ["doc_id", "key", "near"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, f"doc_id {kind}, key long, near boolean")
 
 
 def _neighbours(docs: DataFrame, common: np.ndarray, own: DataFrame) -> DataFrame:
-    """(doc_id, group) for the documents in ``own`` (doc_id, n_shingles) that share enough with others.
+    """(doc_id, size, group) for the documents in ``own`` (doc_id, n_shingles) that share enough with others.
 
     It is written before anything else happens, so that the shuffled prefixes can go.
     """
@@ -151,8 +155,8 @@ def _neighbours(docs: DataFrame, common: np.ndarray, own: DataFrame) -> DataFram
     shared = keys.join(centre, "key").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("near"), F.col("group"))).alias("groups"))
     # A similar set has at least the needed size, and the two share more than that size's extra shingles.
     least = own.groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
-    enough = F.col("n") > F.floor(F.ceil(F.col("size") * PERCENT / 100) / 10)
-    return save(shared.join(least, "doc_id").where(enough).select("doc_id", F.explode("groups").alias("group")), "neighbours")
+    enough = F.col("n") > F.floor(F.ceil(F.col("size") * PERCENT / 100) / LONGER)
+    return save(shared.join(least, "doc_id").where(enough).select("doc_id", "size", F.explode("groups").alias("group")), "neighbours")
 
 
 def _among(ids: DataFrame) -> Column:
@@ -266,7 +270,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     common = common_shingles(docs)
     member = _neighbours(docs, common, marks.join(same, ["n_shingles", "f1", "f2"]).where("doc_id = b"))
-    size = member.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    size = member.groupBy("group").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
     own = member.join(size, "group").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     own = own.select("doc_id", "group", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     block = F.struct("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
@@ -295,9 +300,10 @@ def drop_similar(docs: DataFrame) -> DataFrame:
 
     Documents without words or without an id stay. Of rows with the same doc_id all stay or none.
     """
-    name = free_name(docs, "component")
-    found = similar_documents(docs).where("component_id < doc_id").select("doc_id", F.lit(True).alias(name)).distinct()
-    return docs.join(found, "doc_id", "left").where(F.col(name).isNull()).select(*docs.columns)
+    found = save(similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct(), "dropped")
+    # Only texts that may have to go are shuffled.
+    maybe = F.coalesce(F.col("doc_id").isNotNull() & _among(found), F.lit(False))
+    return docs.where(~maybe).union(docs.where(maybe).join(found, "doc_id", "left_anti").select(*docs.columns))
 
 
 def similar_document_groups(spark: SparkSession, path: str) -> DataFrame:
