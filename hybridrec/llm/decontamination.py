@@ -8,20 +8,20 @@ themselves are equal.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hybridrec.sources.catalog import read_table
 
-from .tables import free_name
+from .tables import free_name, save
 
 WINDOW = 13
 # A word is a run of digits, A-Z, a-z and characters outside ASCII.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-
 def words(text: str | Column) -> Column:
     """The words of a text with A-Z in lower case; a null text has none."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
@@ -39,29 +39,41 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return w.groupBy("gram", "size").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")).withColumn("hash", F.xxhash64("gram"))
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_broadcast: int = 2_000_000) -> DataFrame:
-    """Per document with a hit: ``hits`` (ordered word ranges from, to) and the sorted ``items`` found.
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block: int = 500_000) -> DataFrame:
+    """Per row of ``docs`` with a hit: ``hits`` (ordered word ranges from, to), the sorted ``items`` found and ``n_words``.
 
-    The window set is sent to every task up to ``max_broadcast`` windows; a larger
-    one is joined by hash after a shuffle, with the same result. Rows without a
-    doc_id are not searched.
+    A row is named by its doc_id, which may be null, and the ``digest`` of its text, so rows that share
+    a doc_id keep their own hits. Every task gets ``block`` windows of the benchmark or so at a time; a larger
+    benchmark takes more passes over the documents, and no document window is ever shuffled.
     """
     grams = benchmark_windows(benchmark, window)
-    sizes = [r["size"] for r in grams.select("size").distinct().collect()]
-    if grams.limit(max_broadcast + 1).count() <= max_broadcast:
-        grams = F.broadcast(grams)
-    w = docs.where(F.col("doc_id").isNotNull()).select("doc_id", words("text").alias("w"))
+    sizes = {r["size"]: r["count"] for r in grams.groupBy("size").count().collect()}
+    passes = max(1, -(-sum(sizes.values()) // block))
+    w = docs.select("doc_id", F.xxhash64("text").alias("digest"), words("text").alias("w"))
     w = w.withColumn("n", F.explode(F.array(*[F.lit(s) for s in sizes]).cast("array<int>"))).where(F.size("w") >= F.col("n"))
     hashes = F.expr("transform(sequence(1, size(w) - n + 1), i -> xxhash64(slice(w, i, n)))")
-    w = w.select("doc_id", "w", "n", F.posexplode(hashes).alias("at", "hash"))
-    same = (w["hash"] == grams["hash"]) & (w["n"] == grams["size"]) & (F.slice(w["w"], w["at"] + 1, w["n"]) == grams["gram"])
-    found = w.join(grams, same).select("doc_id", F.struct(F.col("at").alias("from"), (F.col("at") + F.col("n")).alias("to")).alias("hit"), "items")
-    return found.groupBy("doc_id").agg(
+    w = w.select("doc_id", "digest", "w", "n", F.posexplode(hashes).alias("at", "hash"))
+
+    def found(k: int) -> DataFrame:
+        some = F.broadcast(grams.where(F.pmod("hash", F.lit(passes)) == k))
+        same = (w["hash"] == some["hash"]) & (w["n"] == some["size"]) & (F.slice(w["w"], w["at"] + 1, w["n"]) == some["gram"])
+        hit = F.struct(F.col("at").alias("from"), (F.col("at") + F.col("n")).alias("to")).alias("hit")
+        return w.join(some, same).select("doc_id", "digest", F.size("w").alias("n_words"), hit, "items")
+
+    return reduce(DataFrame.union, map(found, range(passes))).groupBy("doc_id", "digest").agg(
+        F.first("n_words").alias("n_words"),
         F.array_sort(F.collect_set("hit")).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
 
 
+def _with_hits(docs: DataFrame, hits: DataFrame, how: str, digest: str = "xxhash64(text)") -> DataFrame:
+    """Join each row of ``docs`` with its own row of ``hits``; ``digest`` is the expression for that of its text."""
+    names = {"doc_id": free_name(docs, "hit_id"), "digest": free_name(docs, "hit_digest")}
+    own = docs["doc_id"].eqNullSafe(F.col(names["doc_id"])) & (F.expr(digest) == F.col(names["digest"]))
+    return docs.join(hits.withColumnsRenamed(names), own, how)
+
+
 # Words inside any of the ordered ranges, each counted once.
 COVERED = """aggregate(hits, named_struct('n', 0L, 'upto', 0),
     (a, x) -> named_struct('n', a.n + greatest(0, x.to - greatest(x.from, a.upto)), 'upto', greatest(a.upto, x.to)), a -> a.n)"""
@@ -72,9 +84,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document is contaminated when at least a twentieth of its words are hit.
     """
-    hits = benchmark_hits(docs, benchmark).select("doc_id", F.expr(COVERED).alias("n_hit"), "items")
-    sizes = docs.select("doc_id", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), GAP), "")).cast("long").alias("n_words"))
-    return sizes.join(hits, "doc_id", "left").select(
+    hits = benchmark_hits(docs, benchmark).select("doc_id", "digest", F.expr(COVERED).alias("n_hit"), "items")
+    sizes = docs.select("doc_id", F.xxhash64("text").alias("own"), F.size(words("text")).cast("long").alias("n_words"))
+    return _with_hits(sizes, hits, "left", "own").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -84,17 +96,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, unchanged; those without a doc_id stay."""
-    hits = benchmark_hits(docs, benchmark).select(F.col("doc_id"), F.expr(COVERED).alias("n_hit"))
-    n, gone = free_name(docs, "n_hit"), F.size(F.array_remove(F.split("text", GAP), ""))
-    joined = docs.join(hits.withColumnRenamed("n_hit", n), "doc_id", "left").select(*docs.columns, n)
-    return joined.where(F.col(n).isNull() | (20 * F.col(n) < gone)).drop(n)
+    """The documents that are not contaminated, unchanged. Each row is judged by its own text, with or without a doc_id."""
+    hits = benchmark_hits(docs, benchmark).where(20 * F.expr(COVERED) >= F.col("n_words"))
+    # Written first, so that Spark knows the size of the list and need not shuffle texts for a short one.
+    return _with_hits(docs, save(hits.select("doc_id", "digest"), "contaminated"), "left_anti")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All documents, without the words that lie in benchmark windows; what stands between words stays."""
-    hits, name = benchmark_hits(docs, benchmark).select("doc_id", "hits"), free_name(docs, "hits")
-    joined = docs.join(hits.withColumnRenamed("hits", name), "doc_id", "left").select(*docs.columns, name)
+    name = free_name(docs, "hits")
+    hits = benchmark_hits(docs, benchmark).select("doc_id", "digest", F.col("hits").alias(name))
+    joined = _with_hits(docs, hits, "left").select(*[docs[c] for c in docs.columns], name)
     kept = F.expr(f"""array_join(transform(split(text, r'{WORD}'), (gap, i) -> concat(gap,
         CASE WHEN exists(`{name}`, x -> x.from <= i AND i < x.to) THEN ''
         ELSE coalesce(get(array_remove(split(text, r'{GAP}'), ''), i), '') END)), '')""")

@@ -41,10 +41,8 @@ def test_odd_rows_and_short_items(spark, odd_docs, no_docs):
     items = [("q1", "Short, words!"), ("q2", None), ("q3", "..."), ("q4", "so so so so so so so so so so so so so so"), ("q4", "café")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     found = d.contamination(odd_docs, benchmark)
-    assert found.where("doc_id IS NOT NULL").distinct().count() == 12
-    texts = {r.doc_id: r.text for r in odd_docs.collect()}
-    for r in found.where("doc_id IS NOT NULL").collect():
-        assert (r.n_words, r.n_hit, r["items"]) == slow_hits(texts[r.doc_id], items)
+    slow = [(r.doc_id, *slow_hits(r.text, items)) for r in odd_docs.collect()]
+    assert sorted(((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found.collect()), key=str) == sorted(slow, key=str)
     kept = d.drop_contaminated(odd_docs, benchmark)
     assert kept.columns == odd_docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 5, 6, 12, None}
@@ -58,7 +56,22 @@ def test_cutting_leaves_the_rest_of_the_text(spark):
     assert {r.doc_id: r.text for r in d.cut_passages(docs, benchmark).collect()} == {1: "Well:  -- , he said.", 2: None}
 
 
+def test_rows_are_judged_by_their_own_text(spark):
+    """Repeated and missing ids: only the row whose text holds the passage goes, at any size of the benchmark."""
+    item = " ".join(f"term{k}" for k in range(30))
+    long = " ".join(f"w{k}" for k in range(20_000))
+    rows = [(1, "two words"), (1, item), (None, item), (None, "fine"), (None, None), (2, long), (3, f"{long} {item}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("q", item)], "item_id string, text string")
+    found = {(r.doc_id, r.n_words): r.n_hit for r in d.contamination(docs, benchmark).collect()}
+    assert found == {(1, 2): 0, (1, 30): 30, (None, 30): 30, (None, 1): 0, (None, 0): 0, (2, 20_000): 0, (3, 20_030): 30}
+    kept = sorted(map(tuple, d.drop_contaminated(docs, benchmark).collect()), key=str)
+    assert kept == sorted([rows[0], *rows[3:]], key=str)
+    assert d.benchmark_hits(docs, benchmark, block=3).count() == 3
+
+
 def test_a_large_benchmark_gives_the_same_hits(spark, small):
     docs, items = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("documents", "benchmark"))
-    sent, joined = (d.benchmark_hits(docs, items, max_broadcast=n).collect() for n in (2_000_000, 1))
-    assert sorted(map(str, sent)) == sorted(map(str, joined)) and sent
+    windows = d.benchmark_windows(items).count()
+    once, often = (d.benchmark_hits(docs, items, block=n).collect() for n in (windows, windows // 3))
+    assert sorted(map(str, once)) == sorted(map(str, often)) and once
