@@ -23,7 +23,7 @@ from hybridrec.sources.catalog import read_table
 
 from . import words as w
 from .shared_keys import shared_keys
-from .tables import pieces, save
+from .tables import among, pieces, save
 
 WINDOW = 13
 PASSAGE = 50
@@ -162,11 +162,11 @@ def _listed(lists: pa.Array, row: np.ndarray, key: np.ndarray) -> np.ndarray:
     return np.isin(key + salt[row], values + salt[own])
 
 
-def earlier_windows(docs: DataFrame, anchors: Anchors, size: int) -> DataFrame:
+def earlier_windows(docs: DataFrame, found: DataFrame, anchors: Anchors, size: int) -> DataFrame:
     """Per document (doc_id): hashes ``keys`` of its windows of ``size`` words that also
-    occur in a document with a smaller doc_id, and those documents (``sources``)."""
-    docs = docs.select("doc_id", "text")
-    found = shared_keys(_keys(docs, anchors, size, False))
+    occur in a document with a smaller doc_id, and those documents (``sources``).
+
+    ``found`` lists the anchors that each document shares with others."""
     windows = save(_keys(docs.join(found, "doc_id"), anchors, size, True), "windows")
     return shared_keys(windows, earlier=True)
 
@@ -205,7 +205,8 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    joined = docs.join(earlier_windows(docs, symbols, size), "doc_id", "left")
+    found = shared_keys(_keys(docs, symbols, size, False))
+    joined = docs.join(earlier_windows(docs, found, symbols, size), "doc_id", "left")
     return joined.mapInArrow(run, f"doc_id {kind}, n_words long, n_removed long, kept string")
 
 
@@ -239,7 +240,10 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    return docs.join(earlier_windows(docs, suffixes, size), "doc_id").mapInArrow(run, f"doc_id {kind}, start long, n_words long, passage string, sources array<{kind}>")
+    found = save(shared_keys(_keys(docs, suffixes, size, False)), "shared-suffixes")
+    # Texts without a suffix that others have stay out of both joins' shuffles.
+    docs = docs.where(among(found))
+    return docs.join(earlier_windows(docs, found, suffixes, size), "doc_id").mapInArrow(run, f"doc_id {kind}, start long, n_words long, passage string, sources array<{kind}>")
 
 
 def without_repeats(spark: SparkSession, path: str) -> DataFrame:

@@ -19,15 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from hybridrec.operators.components import connected_components
 from hybridrec.sources.catalog import read_table
 
 from . import words as w
-from .tables import pieces, save
+from .tables import among, pieces, save
 
 SHINGLE = 5
 PERCENT = 80
@@ -41,8 +40,6 @@ KEY_BITS = 48
 HASH_BYTES = 5
 # Documents of a group, and their shingles, that are compared at a time; a pair of blocks may have twice as many.
 BLOCK, BLOCK_SHINGLES = 256, 250_000
-# Bits of the filter over documents with neighbours: 16 MB for any input. If it fills up, it lets more texts through.
-FILTER_BITS = 1 << 27
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -159,28 +156,6 @@ def _neighbours(docs: DataFrame, common: np.ndarray, own: DataFrame) -> DataFram
     return save(shared.join(least, "doc_id").where(enough).select("doc_id", "size", F.explode("groups").alias("group")), "neighbours")
 
 
-def _among(ids: DataFrame) -> Column:
-    """A condition on ``doc_id`` that holds for every doc_id in ``ids`` and for few others.
-
-    It keeps texts that a join would drop out of the join's shuffle. The hashed
-    ids are dealt by slice of the bitmap first, so each slice is made once.
-    """
-    at = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    dealt = ids.select(at.alias("at")).withColumn("slice", F.shiftright("at", 15)).repartition("slice")
-    slices = dealt.groupBy("slice").agg(F.bitmap_construct_agg(F.col("at").bitwiseAND(F.lit(32767))).alias("bits")).toPandas()
-    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
-    for k, own in zip(slices["slice"], slices["bits"]):
-        bits[k] = np.frombuffer(own, np.uint8)
-    bits = bits.ravel()
-
-    @F.arrow_udf(BooleanType())
-    def listed(at: pa.Array) -> pa.Array:
-        x = at.to_numpy()
-        return pa.array((bits[x >> 3] >> (x & 7).astype(np.uint8)) & 1 == 1)
-
-    return listed(at)
-
-
 def compare(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Pairs (i, j) that connect all similar sets among these, as few as will do.
 
@@ -290,7 +265,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([ids, *own.flatten(), pa.array([tokens] * len(own), pa.binary())], ["doc_id", "group", "i", "j", "tokens"])
                 at += len(piece)
 
-    sets = docs.where(_among(places)).join(places, "doc_id").mapInArrow(run, f"doc_id {kind}, group {kind}, i int, j int, tokens binary")
+    sets = docs.where(among(places)).join(places, "doc_id").mapInArrow(run, f"doc_id {kind}, group {kind}, i int, j int, tokens binary")
     parts = connected_components(_linked(sets, kind).union(copies))
     return marks.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
@@ -302,7 +277,7 @@ def drop_similar(docs: DataFrame) -> DataFrame:
     """
     found = save(similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct(), "dropped")
     # Only texts that may have to go are shuffled.
-    maybe = F.coalesce(F.col("doc_id").isNotNull() & _among(found), F.lit(False))
+    maybe = F.coalesce(F.col("doc_id").isNotNull() & among(found), F.lit(False))
     return docs.where(~maybe).union(docs.where(maybe).join(found, "doc_id", "left_anti").select(*docs.columns))
 
 

@@ -8,11 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from hybridrec.session import scratch_path
 
 from .words import SLICE_BYTES
 
+# Bits of the filter over documents that a join keeps: 16 MB for any input. If it fills up, it lets more texts through.
+FILTER_BITS = 1 << 27
+
 
 def save(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
@@ -51,6 +55,28 @@ def pieces(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         at = to
 
 
+def among(ids: DataFrame) -> Column:
+    """A condition on ``doc_id`` that holds for every doc_id in ``ids`` and for few others.
+
+    It keeps texts that a join would drop out of the join's shuffle. The hashed
+    ids are dealt by slice of the bitmap first, so each slice is made once.
+    """
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    dealt = ids.select(at.alias("at")).withColumn("slice", F.shiftright("at", 15)).repartition("slice")
+    slices = dealt.groupBy("slice").agg(F.bitmap_construct_agg(F.col("at").bitwiseAND(F.lit(32767))).alias("bits")).toPandas()
+    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for k, own in zip(slices["slice"], slices["bits"]):
+        bits[k] = np.frombuffer(own, np.uint8)
+    bits = bits.ravel()
+
+    @F.arrow_udf(BooleanType())
+    def listed(at: pa.Array) -> pa.Array:
+        x = at.to_numpy()
+        return pa.array((bits[x >> 3] >> (x & 7).astype(np.uint8)) & 1 == 1)
+
+    return listed(at)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, where: Column | None = None) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``size`` labelled documents, chosen by a hash of doc_id.
 
