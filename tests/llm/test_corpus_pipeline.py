@@ -19,6 +19,14 @@ def test_stages_return_documents_until_the_last(spark, small):
 
 
 def test_odd_rows_pass_every_stage(spark, small, odd_docs, no_docs):
+    every = sorted((r.doc_id for r in odd_docs.collect()), key=str)
+    copies = {2, 3, 8}
+    stay = {
+        "near duplicates": [i for i in every if i not in copies],
+        "decontamination": every,
+        "personal data": every,
+    }
     for name, stage in corpus_pipeline.STAGES:
-        for docs in (odd_docs, no_docs):
-            assert stage(spark, docs, small).count() >= 0, name
+        assert stage(spark, no_docs, small).count() == 0, name
+        left = sorted((r.doc_id for r in stage(spark, odd_docs, small).select("doc_id").collect()), key=str)
+        assert left == stay.get(name, left), name
