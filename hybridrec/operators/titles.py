@@ -9,7 +9,7 @@ a pattern of length L is joined on its first min(L, 3) characters against
 the grams of every title (the empty pattern on the empty
 gram that every title row has), and the literal
 containment test runs only on those candidate pairs. No pattern is ever
-compared with every title, and no pattern table needs to be broadcast.
+compared with every title.
 """
 
 from __future__ import annotations
@@ -61,17 +61,17 @@ def _grams(text: Column, size: int) -> Column:
 
 
 def title_grams(titles: DataFrame) -> DataFrame:
-    """(novel_id, gram): the substrings of up to GRAM characters of each lower-cased title and romanisation.
+    """(novel_id, gram, texts): the substrings of up to GRAM characters of a novel's lower-cased titles and romanisations.
 
-    Every title row also has the empty gram, which the empty pattern joins.
+    Each gram of a novel comes once, beside all its texts. Every titled novel also has
+    the empty gram, which the empty pattern joins.
     """
-    t = titles.select("novel_id", F.lower("title").alias("title_lc"), F.lower("latin").alias("latin_lc"))
-    grams = [_grams(F.col(c), size) for c in ("title_lc", "latin_lc") for size in range(1, GRAM + 1)]
-    return t.select("novel_id", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *grams))).alias("gram"))
-
-
-def _contains(hay: Column, needle: Column) -> Column:
-    return F.coalesce(hay.contains(needle), F.lit(False))
+    lowered = F.array(F.lower("title"), F.lower("latin"))
+    texts = titles.where("novel_id IS NOT NULL").groupBy("novel_id").agg(F.array_distinct(F.flatten(F.collect_set(lowered))).alias("texts"))
+    known = F.filter("texts", lambda text: text.isNotNull())
+    sizes = F.array(*[F.lit(size) for size in range(1, GRAM + 1)])
+    grams = F.flatten(F.flatten(F.transform(known, lambda text: F.transform(sizes, lambda size: _grams(text, size)))))
+    return texts.select("novel_id", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), grams))).alias("gram"), known.alias("texts"))
 
 
 def search_titles(titles: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -79,18 +79,15 @@ def search_titles(titles: DataFrame, patterns: DataFrame) -> DataFrame:
 
     Matching is literal after lower-casing both sides; ``%`` and ``_`` are
     ordinary characters; the empty pattern matches every titled novel; a null
-    latin never matches. ``patterns`` has a ``pattern`` column. Grams travel
-    without their texts, which only the novels that share a gram with a pattern need.
+    latin never matches. ``patterns`` has a ``pattern`` column. The distinct patterns
+    are sent to every task; titles and their many grams stay where they are.
     """
     p = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
     lowered = p.withColumn("_lc", F.lower("pattern"))
     probe = lowered.withColumn("gram", F.substring("_lc", 1, GRAM))
-    maybe = probe.join(title_grams(titles), "gram").select("pattern", "_lc", "novel_id").distinct()
-    texts = titles.select("novel_id", F.lower("title").alias("title_lc"), F.lower("latin").alias("latin_lc"))
-    hits = maybe.join(texts, "novel_id").where(
-        _contains(F.col("title_lc"), F.col("_lc")) | _contains(F.col("latin_lc"), F.col("_lc"))
-    )
-    return hits.select("pattern", "novel_id").distinct()
+    maybe = title_grams(titles).join(F.broadcast(probe), "gram")
+    # A novel has each gram once and a pattern has one gram, so no pair comes twice.
+    return maybe.where(F.exists("texts", lambda text: text.contains(F.col("_lc")))).select("pattern", "novel_id")
 
 
 def search_top(titles: DataFrame, patterns: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:

@@ -44,3 +44,13 @@ def test_seed_filter_and_columns_reach_the_scan(spark, cat):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(novel_id), EqualTo(novel_id,17)]" in plan
     assert "ReadSchema: struct<member_id:bigint,novel_id:bigint,vote:string>" in plan
+
+
+def test_search_never_broadcasts_the_titles(spark, cat):
+    lines = _plan(_frames(spark, cat)["search"]).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    sent = [i for i, line in enumerate(lines) if "BroadcastExchange" in line]
+    assert sent
+    for i in sent:
+        end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+        assert not any("FileScan" in line for line in lines[i:end])
