@@ -1,32 +1,49 @@
 """Candidates summed in blocks equal those of the joins."""
 
+import random
+
 import pytest
 
-from hybridrec.operators import products, ratings, scoring, tags
-from hybridrec.sources.catalog import Catalog
+from hybridrec.operators import products, scoring
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, data_dir):
-    c = Catalog.from_parquet(spark, f"{data_dir}/sf0.01")
-    return ratings.valid_ratings(c.list_entries), tags.tag_weights(c.tag_votes)
+def inputs(spark):
+    """Ratings and tag weights made up for the test: repeats, votes of zero and below, novels with one kind only."""
+    pick = random.Random(5)
+    votes = [(pick.randrange(80), pick.randrange(60), pick.choice([-5, 0, 10, 70, 70, 100])) for _ in range(900)]
+    weights = {(pick.randrange(25), pick.randrange(8, 70)): pick.choice([-1.5, 0.0, 0.7, 2.0]) for _ in range(400)}
+    return (
+        spark.createDataFrame(votes, "member_id long, novel_id long, vote int"),
+        spark.createDataFrame([(*key, w) for key, w in weights.items()], "tag_id long, novel_id long, weight double"),
+    )
+
+
+@pytest.fixture(autouse=True)
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(products, "BLOCK_ROWS", 300)
 
 
 def _rows(df):
     return {(r.seed_id, r.rank): (r.novel_id, None if r.strength is None else round(r.strength, 8)) for r in df.collect()}
 
 
-def test_blocks_rank_like_the_joins(inputs, monkeypatch):
-    monkeypatch.setattr(products, "BLOCK_ROWS", 4_000)
+def test_blocks_rank_like_the_joins(inputs):
     expected = _rows(scoring.top_recommendations(*inputs, None))
     assert expected and _rows(products.strongest_candidates(*inputs, None)) == expected
 
 
 def test_each_seed_can_have_its_own_number(spark, inputs):
-    seeds = spark.createDataFrame([(17, 3), (2, 25), (2, 1), (999_999, 5)], "seed_id long, n int")
+    seeds = spark.createDataFrame([(17, 3), (20, 25), (20, 1), (999_999, 5)], "seed_id long, n int")
     expected = _rows(scoring.top_recommendations(*inputs, seeds, 25))
     found = _rows(products.strongest_candidates(*inputs, seeds))
-    assert found == {k: v for k, v in expected.items() if k[0] == 2 or k[1] <= 3}
+    assert found and found == {k: v for k, v in expected.items() if k[0] == 20 or k[1] <= 3}
+
+
+def test_only_shown_novels_are_ranked(spark, inputs):
+    shown = spark.createDataFrame([(i,) for i in range(0, 70, 3)], "novel_id long")
+    expected = _rows(scoring.top_n(scoring.hybrid_scores(*inputs, None).join(shown, "novel_id", "left_semi"), 4))
+    assert expected and _rows(products.strongest_candidates(*inputs, None, 4, shown)) == expected
 
 
 def test_candidates_are_counted_in_blocks(inputs):
