@@ -1,7 +1,7 @@
 """Neighbours by tag sets, and hybrid scores from samples.
 
 Neighbours: a novel's tag set is the set of tags with a tag weight on it. Novels with equal sets are
-compared once, and sets meet through the tags they share.
+compared once, in blocks of sets that return only the closest ones.
 
 Sampled scores: co-raters of a seed are kept with a per-seed probability
 that brings a hot seed down to about ``target_raters`` raters, and tag votes
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hybridrec.operators.pairs import salted_join
+from hybridrec.operators.products import most_alike
 from hybridrec.operators.scoring import restrict_to_seeds, top_n, vote_score_expr
 from hybridrec.session import save
 
@@ -35,12 +36,8 @@ def tag_neighbours(weights: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     first = sets.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
     distinct = save(first.groupBy("tags").agg(F.min("novel_id").alias("set_id"), F.collect_list("novel_id").alias("novels")), "distinct-tag-sets")
 
-    tags = distinct.select("set_id", F.size("tags").alias("n"), F.explode("tags").alias("tag_id"))
-    others = tags.select("tag_id", F.col("set_id").alias("other_id"), F.col("n").alias("m"))
-    shared = salted_join(tags, others, "tag_id", "set_id").groupBy("set_id", "other_id", "n", "m").agg(F.count(F.lit(1)).alias("both"))
-    scored = shared.select("set_id", "other_id", (F.col("both") / (F.col("n") + F.col("m") - F.col("both"))).alias("similarity"))
     # A novel may find itself first, so one more is kept until then. A set ranks by its lowest novel.
-    near = top_n(scored, k + 1, score="similarity", by="set_id", item="other_id").drop("rank")
+    near = most_alike(distinct.where("set_id IS NOT NULL").select("set_id", F.explode("tags").alias("tag_id")), k + 1)
     near = near.join(distinct.select(F.col("set_id").alias("other_id"), F.explode("novels").alias("neighbour_id")), "other_id")
     near = top_n(near, k + 1, score="similarity", by="set_id", item="neighbour_id").drop("rank")
     own = sets.join(distinct, "tags").select("novel_id", "set_id").join(near, "set_id").where("novel_id != neighbour_id")
