@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hybridrec.operators.components import connected_components
@@ -147,9 +147,10 @@ def _neighbours(docs: DataFrame, common: np.ndarray, own: DataFrame) -> DataFram
 
     It is written before anything else happens, so that the shuffled prefixes can go.
     """
-    keys = _prefixes(docs, common)
-    centre = keys.groupBy("key").agg(F.min("doc_id").alias("group"), F.max("doc_id").alias("last")).where("group < last").select("key", "group")
-    shared = keys.join(centre, "key").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("near"), F.col("group"))).alias("groups"))
+    # A window has all documents of a shingle after one shuffle; a join with their minima would shuffle the prefixes twice.
+    same = Window.partitionBy("key")
+    keys = _prefixes(docs, common).withColumns({"group": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
+    shared = keys.where("group < last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("near"), F.col("group"))).alias("groups"))
     # A similar set has at least the needed size, and the two share more than that size's extra shingles.
     least = own.groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
     enough = F.col("n") > F.floor(F.ceil(F.col("size") * PERCENT / 100) / LONGER)
