@@ -19,6 +19,9 @@ LIST_COLUMNS = (
     "notes",
 )
 
+# Rows of a partition whose groups are held in memory at once.
+PARTITION_ROWS = 100_000
+
 # The dump's marker for "no value".
 NULL_MARKER = "\\N"
 
@@ -63,9 +66,11 @@ def duplicate_list_entries(list_entries: DataFrame) -> DataFrame:
     """Keys occurring more than once, with exact repeats told from changed versions.
 
     The table is shuffled once by (member_id, novel_id); the three nested
-    aggregations reuse that partitioning.
+    aggregations reuse that partitioning. Its number of partitions grows with
+    the table, so the groups that a task holds do not.
     """
-    by_key = list_entries.repartition("member_id", "novel_id")
+    partitions = -(-list_entries.count() // PARTITION_ROWS) or 1
+    by_key = list_entries.repartition(partitions, "member_id", "novel_id")
     rows = by_key.groupBy(*LIST_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     votes = rows.groupBy("member_id", "novel_id", "vote").agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")

@@ -1,5 +1,7 @@
 """Plan checks: built-in expressions only, no cartesian products, filters reach the scan."""
 
+import re
+
 import pytest
 
 from hybridrec.operators import ratings as R
@@ -54,3 +56,9 @@ def test_search_never_broadcasts_the_titles(spark, cat):
     for i in sent:
         end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
         assert not any("FileScan" in line for line in lines[i:end])
+
+
+def test_duplicate_report_has_more_partitions_for_more_rows(cat, monkeypatch):
+    monkeypatch.setattr(R, "PARTITION_ROWS", 100, raising=False)
+    partitions = -(-cat.list_entries.count() // 100)
+    assert f"hashpartitioning(member_id, novel_id, {partitions})" in re.sub(r"#\d+L?", "", _plan(R.duplicate_list_entries(cat.list_entries)))
