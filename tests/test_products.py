@@ -35,6 +35,20 @@ def test_blocks_rank_like_the_joins(inputs):
     assert expected and _rows(products.strongest_candidates(*inputs, None)) == expected
 
 
+def test_two_blocks_meet_once_for_both_orders(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "novel_id")
+    schema = pa.schema({"seeds": pa.int64(), "others": pa.int64(), "rows": pa.int64()})
+    size = spark.sparkContext.accumulator(0)
+
+    def compare(one, two):
+        size.add(1)
+        return pa.table({"seeds": [one["novel_id"][0].as_py()], "others": [two["novel_id"][0].as_py()], "rows": [len(one) * len(two)]})
+
+    met = products._among_blocks(rows, 5, compare, schema).collect()
+    assert size.value == len(met) == len({(r.seeds, r.others) for r in met}) == 25
+    assert sum(r.rows for r in met) == 1000 * 1000
+
+
 def test_each_seed_can_have_its_own_number(spark, inputs):
     seeds = spark.createDataFrame([(17, 3), (20, 25), (20, 1), (999_999, 5)], "seed_id long, n int")
     expected = _rows(scoring.top_recommendations(*inputs, seeds, 25))
