@@ -23,6 +23,22 @@ def test_distances_against_the_textbook_table():
         assert Titles(texts).distances(query).tolist() == [plain_distance(query, t) for t in texts]
 
 
+def test_most_titles_need_no_distance(monkeypatch):
+    draw = np.random.default_rng(4)
+    texts = ["".join(draw.choice(list("abcdefgh 月"), draw.integers(0, 15))) for _ in range(600)]
+    first, titles, computed = np.arange(0, 600, 2), Titles(texts), []
+    distances = Titles.distances
+    monkeypatch.setattr(Titles, "distances", lambda self, query, chosen: computed.append(chosen.sum()) or distances(self, query, chosen))
+    for query in ["", "a", "zz", "bad cafe", "月abcdefg", "h" * 20]:
+        plain = np.minimum.reduceat(distances(titles, query), first)
+        for n in (1, 10, 1000):
+            found, best = titles.closest(query, first, n), np.argsort(plain, kind="stable")[:n]
+            assert np.argsort(found, kind="stable")[:n].tolist() == best.tolist() and (found[best] == plain[best]).all()
+    computed.clear()
+    titles.closest(max(texts, key=len) + "x", first, 1)
+    assert 0 < sum(computed) < 300
+
+
 def test_suggestions_for_failed_searches(spark, data_dir):
     path = f"{data_dir}/sf0.001"
     rows = duckdb.sql(f"SELECT novel_id, lower(title), lower(latin) FROM '{path}/novel_titles.parquet'").fetchall()
