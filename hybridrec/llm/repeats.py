@@ -242,7 +242,7 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE) -> DataFrame:
     docs = docs.select("doc_id", "text")
     found = save(shared_keys(_keys(docs, suffixes, size, False)), "shared-suffixes")
     # Texts without a suffix that others have stay out of both joins' shuffles.
-    docs = docs.where(among(found))
+    docs = among(docs, found, "listed").where("listed").drop("listed")
     return docs.join(earlier_windows(docs, found, suffixes, size), "doc_id").mapInArrow(run, f"doc_id {kind}, start long, n_words long, passage string, sources array<{kind}>")
 
 

@@ -26,7 +26,7 @@ from hybridrec.operators.components import connected_components
 from hybridrec.sources.catalog import read_table
 
 from . import words as w
-from .tables import among, pieces, save
+from .tables import among, free_name, pieces, save
 
 SHINGLE = 5
 PERCENT = 80
@@ -266,7 +266,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([ids, *own.flatten(), pa.array([tokens] * len(own), pa.binary())], ["doc_id", "group", "i", "j", "tokens"])
                 at += len(piece)
 
-    sets = docs.where(among(places)).join(places, "doc_id").mapInArrow(run, f"doc_id {kind}, group {kind}, i int, j int, tokens binary")
+    sets = among(docs, places, "placed").where("placed").drop("placed").join(places, "doc_id").mapInArrow(run, f"doc_id {kind}, group {kind}, i int, j int, tokens binary")
     parts = connected_components(_linked(sets, kind).union(copies))
     return marks.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
@@ -278,8 +278,9 @@ def drop_similar(docs: DataFrame) -> DataFrame:
     """
     found = save(similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct(), "dropped")
     # Only texts that may have to go are shuffled.
-    maybe = F.coalesce(F.col("doc_id").isNotNull() & among(found), F.lit(False))
-    return docs.where(~maybe).union(docs.where(maybe).join(found, "doc_id", "left_anti").select(*docs.columns))
+    maybe = free_name(docs, "maybe")
+    marked = among(docs, found, maybe)
+    return marked.where(~F.col(maybe)).drop(maybe).union(marked.where(maybe).join(found, "doc_id", "left_anti").select(*docs.columns))
 
 
 def similar_document_groups(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from hybridrec.session import scratch_path
 
@@ -55,26 +54,21 @@ def pieces(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         at = to
 
 
-def among(ids: DataFrame) -> Column:
-    """A condition on ``doc_id`` that holds for every doc_id in ``ids`` and for few others.
+def among(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a column ``name`` that is true for every doc_id in ``ids`` and for few others; false without a doc_id.
 
-    It keeps texts that a join would drop out of the join's shuffle. The hashed
+    It keeps texts that a join would drop out of the join's shuffle. The bitmap is looked up by a
+    join and not in Python, as a task that has two Python steps keeps two Python processes. The hashed
     ids are dealt by slice of the bitmap first, so each slice is made once.
     """
     at = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    dealt = ids.select(at.alias("at")).withColumn("slice", F.shiftright("at", 15)).repartition("slice")
-    slices = dealt.groupBy("slice").agg(F.bitmap_construct_agg(F.col("at").bitwiseAND(F.lit(32767))).alias("bits")).toPandas()
-    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
-    for k, own in zip(slices["slice"], slices["bits"]):
-        bits[k] = np.frombuffer(own, np.uint8)
-    bits = bits.ravel()
-
-    @F.arrow_udf(BooleanType())
-    def listed(at: pa.Array) -> pa.Array:
-        x = at.to_numpy()
-        return pa.array((bits[x >> 3] >> (x & 7).astype(np.uint8)) & 1 == 1)
-
-    return listed(at)
+    part, bits = free_name(docs, "part"), free_name(docs, "bits")
+    dealt = ids.select(at.alias("at")).withColumn(part, F.shiftright("at", 15)).repartition(part)
+    slices = dealt.groupBy(part).agg(F.bitmap_construct_agg(F.col("at").bitwiseAND(F.lit(32767))).alias(bits))
+    byte = F.substring(bits, F.shiftright(at.bitwiseAND(F.lit(32767)), 3).cast("int") + 1, F.lit(1))
+    held = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), at.bitwiseAND(F.lit(7)).cast("int")) == 1
+    joined = docs.withColumn(part, F.shiftright(at, 15)).join(F.broadcast(slices), part, "left")
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], F.coalesce(F.col("doc_id").isNotNull() & held, F.lit(False)).alias(name))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, where: Column | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from hybridrec.llm import similar_documents as sd
+from hybridrec.llm.tables import among
 
 
 def slow_groups(rows):
@@ -64,3 +65,15 @@ def test_one_document_of_a_group_stays(odd_docs):
     kept = sorted((r.doc_id for r in sd.drop_similar(odd_docs).collect()), key=str)
     assert kept == sorted([1, 4, 5, 6, 7, 9, 10, 11, 12, None, None], key=str)
     assert sd.drop_similar(odd_docs).columns == odd_docs.columns
+
+
+def test_dropping_documents_adds_no_python_step(spark, odd_docs):
+    assert "EvalPython" not in sd.drop_similar(odd_docs)._jdf.queryExecution().toString()
+
+
+def test_listed_ids_are_found_by_their_bits(spark):
+    ids = spark.range(0, 3000, 7).withColumnRenamed("id", "doc_id")
+    docs = spark.range(3000).selectExpr("nullif(id, 14) AS doc_id", "id AS bits")
+    found = {r.bits: r.listed for r in among(docs, ids, "listed").collect()}
+    assert len(found) == 3000 and not found[14]
+    assert all(found[i] for i in range(0, 3000, 7) if i != 14) and sum(found.values()) < 435
